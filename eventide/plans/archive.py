@@ -68,3 +68,64 @@ def archive_bucket_counts(spark: SparkSession, base: str) -> DataFrame:
     return (arc.groupBy("dt", "hr", "mi")
                .agg(F.count(F.lit(1)).alias("row_count"),
                     F.count_if(F.col("transaction_time").isNull()).alias("null_times")))
+
+
+# DuckDB statements of the same results, over the tables as views. Window
+# starts are epoch arithmetic on microseconds with a non-negative remainder.
+def _report_sql(size_us: int, bounds: bool, source: str = "txn_archive",
+                time: str = "transaction_time", where: str = "") -> str:
+    start = f"make_timestamp(epoch_us({time}) - (((epoch_us({time}) % {size_us}) + {size_us}) % {size_us}))"
+    extra = (f"w AS window_start, w + INTERVAL ({size_us}) MICROSECONDS AS window_end, "
+             if bounds else "")
+    return f"""
+SELECT account_id, w AS window_time, {extra}
+       count(amount) AS total_number,
+       sum(amount::DECIMAL(38,10))::DOUBLE AS total_amount,
+       sum(amount::DECIMAL(38,10))::DOUBLE / count(amount) AS average_amount
+FROM (SELECT account_id, amount, {start} AS w FROM {source}
+      WHERE {time} IS NOT NULL {where})
+GROUP BY account_id, w
+"""
+
+
+ACCOUNT_REPORT_SQL = _report_sql(60_000_000, False)
+ACCOUNT_REPORT_BOUNDS_SQL = _report_sql(60_000_000, True)
+DAILY_ACCOUNT_REPORT_SQL = _report_sql(86_400_000_000, False)
+HOURLY_TRUNCATED_REPORT_SQL = _report_sql(
+    3_600_000_000, True,
+    source="(SELECT account_id, amount, date_trunc('minute', transaction_time) AS tt FROM txn_archive)",
+    time="tt")
+EVENTS_ACCOUNT_REPORT_SQL = """
+SELECT 'account-' || user_id AS account_id,
+       make_timestamp(epoch_ms(ts) * 1000 - (epoch_ms(ts) * 1000) % 60000000) AS window_time,
+       count(value) AS total_number,
+       sum(value::DECIMAL(38,10))::DOUBLE AS total_amount,
+       sum(value::DECIMAL(38,10))::DOUBLE / count(value) AS average_amount
+FROM events WHERE ts IS NOT NULL
+GROUP BY 1, 2
+"""
+ACCOUNT_WINDOW_SUM_SQL = """
+SELECT account_id, w AS window_start, sum(amount::DECIMAL(38,10))::DOUBLE AS total_amount
+FROM (SELECT account_id, amount,
+             make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 60000000) AS w
+      FROM txn_archive WHERE transaction_time IS NOT NULL)
+GROUP BY 1, 2
+"""
+WINDOW_REDUCE_10S_SQL = """
+SELECT account_id, w AS window_start, w + INTERVAL 10 SECOND AS window_end,
+       count(*) AS total_number, sum(amount::DECIMAL(38,10))::DOUBLE AS total_amount
+FROM (SELECT account_id, amount,
+             make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 10000000) AS w
+      FROM txn_archive WHERE transaction_time IS NOT NULL)
+GROUP BY 1, 2
+"""
+ACTIVE_ACCOUNTS_10S_SQL = """
+SELECT DISTINCT account_id,
+       make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 10000000) AS window_start,
+       make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 10000000 + 10000000) AS window_end
+FROM txn_archive WHERE transaction_time IS NOT NULL
+"""
+ARCHIVE_BUCKET_COUNTS_SQL = """
+SELECT dt, hr, mi, count(*) AS row_count, count(*) FILTER (WHERE transaction_time IS NULL) AS null_times
+FROM txn_archive GROUP BY 1, 2, 3
+"""
