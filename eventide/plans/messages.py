@@ -128,3 +128,119 @@ def declared_table_scan(spark: SparkSession, base: str) -> DataFrame:
 def declared_table_report(spark: SparkSession, base: str) -> DataFrame:
     """The minute report as the declared table sees the topic (table-dialect times only)."""
     return reports.account_report(declared_table_scan(spark, base), "1 minute")
+
+
+# DuckDB statement of decoding, used as a common prefix by the SQL checks:
+# ``decoded`` holds one row per distinct message with its error kind.
+DECODED_CTE = r"""
+WITH msgs AS (
+  SELECT DISTINCT ON (topic, topic_partition, msg_offset)
+         topic, topic_partition, msg_offset, broker_time, msg_value
+  FROM txn_messages),
+txt AS (
+  SELECT *, CASE WHEN json_valid(decode(msg_value)) THEN decode(msg_value) END AS vj FROM msgs),
+obj AS (
+  SELECT *, CASE WHEN json_type(vj) = 'OBJECT' THEN json_keys(vj) END AS keys FROM txt),
+fields AS (
+  SELECT *,
+    coalesce(list_contains(keys, 'account_id') OR list_contains(keys, 'transaction_time'), false) AS is_table,
+    coalesce(len(list_filter(keys, lambda k: k NOT IN ('accountId', 'transactionTime', 'amount'))) > 0, false) AS unknown,
+    json_extract_string(vj, '$.accountId') AS o_acc, json_extract_string(vj, '$.transactionTime') AS o_time,
+    json_extract_string(vj, '$.account_id') AS t_acc, json_extract_string(vj, '$.transaction_time') AS t_time,
+    trim(json_extract_string(vj, '$.amount')) AS a_txt
+  FROM obj),
+parsed AS (
+  SELECT *,
+    CASE WHEN is_table THEN
+           CASE WHEN regexp_full_match(t_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+                THEN make_timestamp((epoch_us(try_cast(t_time AS TIMESTAMP)) // 1000) * 1000) END
+         ELSE
+           CASE WHEN regexp_full_match(o_time, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN make_timestamp(trunc(try_cast(o_time AS DECIMAL(38,6)))::BIGINT * 1000) END
+    END AS t,
+    CASE WHEN is_table THEN t_acc ELSE o_acc END AS acc,
+    CASE WHEN regexp_full_match(a_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN try_cast(a_txt AS DOUBLE) END AS amt
+  FROM fields),
+decoded AS (
+  SELECT topic, topic_partition, msg_offset, broker_time, msg_value, err AS error,
+         CASE WHEN err IS NULL THEN acc END AS account_id,
+         CASE WHEN err IS NULL THEN t END AS transaction_time,
+         CASE WHEN err IS NULL THEN amt END AS amount
+  FROM (SELECT *, CASE WHEN keys IS NULL THEN 'malformed'
+                       WHEN NOT is_table AND unknown THEN 'unknown_field'
+                       WHEN t IS NULL THEN 'bad_event_time' END AS err FROM parsed)),
+ok AS (SELECT * FROM decoded WHERE error IS NULL)
+"""
+
+DECODE_TRANSACTIONS_SQL = DECODED_CTE + """
+SELECT topic_partition, msg_offset, account_id, transaction_time, amount, error FROM decoded
+"""
+MESSAGE_ERROR_SUMMARY_SQL = DECODED_CTE + """
+SELECT date_trunc('hour', broker_time) AS broker_hour, coalesce(error, 'ok') AS outcome, count(*) AS messages
+FROM decoded GROUP BY 1, 2
+"""
+MESSAGE_QUARANTINE_SQL = DECODED_CTE + """
+SELECT topic_partition, msg_offset, broker_time, decode(msg_value) AS value_text, error
+FROM decoded WHERE error IS NOT NULL
+"""
+ARRIVAL_LAG_BY_HOUR_SQL = DECODED_CTE + """
+SELECT date_trunc('hour', broker_time) AS broker_hour, count(*) AS messages,
+       max(epoch_ms(broker_time) - epoch_ms(transaction_time)) AS max_lag_ms,
+       min(epoch_ms(broker_time) - epoch_ms(transaction_time)) AS min_lag_ms,
+       avg(epoch_ms(broker_time) - epoch_ms(transaction_time)) AS avg_lag_ms
+FROM ok GROUP BY 1
+"""
+MESSAGE_ACCOUNT_REPORT_SQL = DECODED_CTE + """
+SELECT account_id, w AS window_time, count(amount) AS total_number,
+       sum(amount::DECIMAL(38,10))::DOUBLE AS total_amount,
+       sum(amount::DECIMAL(38,10))::DOUBLE / count(amount) AS average_amount
+FROM (SELECT account_id, amount,
+             make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 60000000) AS w
+      FROM ok WHERE account_id IS NOT NULL)
+GROUP BY 1, 2
+"""
+ACCOUNT_ACTIVITY_WINDOWS_SQL = DECODED_CTE + """
+SELECT account_id, w AS window_start, w + INTERVAL 10 SECOND AS window_end, count(*) AS total_number,
+       sum(amount::DECIMAL(38,10))::DOUBLE AS total_amount
+FROM (SELECT account_id, amount,
+             make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 10000000) AS w
+      FROM ok WHERE account_id IS NOT NULL)
+GROUP BY 1, 2
+"""
+ACCOUNT_TOTALS_TO_KV_SQL = DECODED_CTE + """
+SELECT account_id, w AS window_start, n AS total_number, s AS total_amount
+FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY w DESC) AS rn
+      FROM (SELECT account_id, w, count(*) AS n, sum(amount::DECIMAL(38,10))::DOUBLE AS s
+            FROM (SELECT account_id, amount,
+                         make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 10000000) AS w
+                  FROM ok WHERE account_id IS NOT NULL)
+            GROUP BY 1, 2))
+WHERE rn = 1
+"""
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT msg_offset, topic_partition, msg_key, msg_value, topic, broker_time, time_type FROM txn_messages
+"""
+TOPIC_VALUE_READ_SQL = """
+SELECT DISTINCT topic_partition, msg_offset, broker_time, decode(msg_value) AS value_text FROM txn_messages
+"""
+DECLARED_TABLE_SCAN_SQL = DECODED_CTE + """
+SELECT topic_partition, msg_offset, t_acc AS account_id,
+       CASE WHEN regexp_full_match(t_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?')
+            THEN make_timestamp((epoch_us(try_cast(t_time AS TIMESTAMP)) // 1000) * 1000) END AS transaction_time,
+       amt AS amount
+FROM parsed WHERE keys IS NOT NULL
+"""
+DECLARED_TABLE_REPORT_SQL = DECODED_CTE + r""",
+scan AS (
+  SELECT t_acc AS account_id, amt AS amount,
+         CASE WHEN regexp_full_match(t_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+              THEN make_timestamp((epoch_us(try_cast(t_time AS TIMESTAMP)) // 1000) * 1000) END AS tt
+  FROM parsed WHERE keys IS NOT NULL)
+SELECT account_id, w AS window_time, count(amount) AS total_number,
+       sum(amount::DECIMAL(38,10))::DOUBLE AS total_amount,
+       sum(amount::DECIMAL(38,10))::DOUBLE / count(amount) AS average_amount
+FROM (SELECT account_id, amount, make_timestamp(epoch_us(tt) - epoch_us(tt) % 60000000) AS w
+      FROM scan WHERE tt IS NOT NULL)
+GROUP BY 1, 2
+"""
