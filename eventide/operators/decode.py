@@ -32,9 +32,9 @@ TABLE_KEYS = ["account_id", "transaction_time", "amount"]
 _EXTRACT_SCHEMA = ("accountId STRING, transactionTime STRING, amount STRING, "
                    "account_id STRING, transaction_time STRING")
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction, nothing else.
-TABLE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TABLE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # An optional sign, digits, an optional fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Epoch milliseconds that fit a microsecond TIMESTAMP.
 _MAX_MS = (2 ** 63 - 1) // 1000
 

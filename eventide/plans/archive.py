@@ -97,7 +97,7 @@ HOURLY_TRUNCATED_REPORT_SQL = _report_sql(
     time="tt")
 EVENTS_ACCOUNT_REPORT_SQL = """
 SELECT 'account-' || user_id AS account_id,
-       make_timestamp(epoch_ms(ts) * 1000 - (epoch_ms(ts) * 1000) % 60000000) AS window_time,
+       make_timestamp((epoch_us(ts) // 1000) * 1000 - ((epoch_us(ts) // 1000) * 1000) % 60000000) AS window_time,
        count(value) AS total_number,
        sum(value::DECIMAL(38,10))::DOUBLE AS total_amount,
        sum(value::DECIMAL(38,10))::DOUBLE / count(value) AS average_amount
