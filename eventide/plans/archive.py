@@ -129,3 +129,135 @@ ARCHIVE_BUCKET_COUNTS_SQL = """
 SELECT dt, hr, mi, count(*) AS row_count, count(*) FILTER (WHERE transaction_time IS NULL) AS null_times
 FROM txn_archive GROUP BY 1, 2, 3
 """
+
+
+def encode_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Every archived transaction rendered as JSON in both dialects, nulls written."""
+    from eventide.operators.decode import encode_transactions as encode
+    return encode(archived_transactions(spark, base))
+
+
+def transaction_window_release(spark: SparkSession, base: str) -> DataFrame:
+    """One unit accumulator per transaction with its ten-millisecond window."""
+    from eventide.functions.time import window_start
+    txns = archived_transactions(spark, base).where(F.col("transaction_time").isNotNull())
+    return txns.select("account_id", window_start("transaction_time", 10).alias("window_start"),
+                       F.col("amount").alias("total_amount"), F.lit(1).cast("bigint").alias("total_number"))
+
+
+def approx_active_account_count(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and an estimate of distinct accounts per event-time hour (HyperLogLog++, 1% rsd)."""
+    from eventide.functions.time import floor_hour
+    txns = read_table(spark, base, "txn_archive", ["account_id", "transaction_time"]) \
+        .where(F.col("account_id").isNotNull() & F.col("transaction_time").isNotNull())
+    return (txns.groupBy(floor_hour("transaction_time").alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("row_count"),
+                     F.approx_count_distinct("account_id", rsd=0.01).cast("double")
+                      .alias("accounts_estimate")))
+
+
+def approx_amount_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Count, median and 99th percentile of amounts per event-time hour (rank error 1/accuracy)."""
+    from eventide.functions.time import floor_hour
+    txns = read_table(spark, base, "txn_archive", ["amount", "transaction_time"]) \
+        .where(F.col("amount").isNotNull() & F.col("transaction_time").isNotNull())
+    q = F.percentile_approx("amount", [0.5, 0.99], accuracy)
+    return (txns.groupBy(floor_hour("transaction_time").alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("amounts"), q.alias("q"))
+                .select("window_start", "amounts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99")))
+
+
+def process_window_udf(spark: SparkSession, base: str) -> DataFrame:
+    """User code once per account and minute window; here, a per-window summary."""
+    from eventide.operators.process_window import (WINDOW_SUMMARY_SCHEMA, process_window,
+                                                   window_summary)
+    return process_window(archived_transactions(spark, base), "account_id", "transaction_time",
+                          "1 minute", window_summary, WINDOW_SUMMARY_SCHEMA)
+
+
+REPORT_TABLE_KEYS = ["account_id", "window_time"]
+
+
+def stored_report(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "account_aggregation")
+
+
+def map_filter_doubles(spark: SparkSession, base: str, factor: int = 2, threshold: int = 5) -> DataFrame:
+    """Each stored report row's total_number times ``factor``, kept when above ``threshold``."""
+    rows = read_table(spark, base, "account_aggregation", ["account_id", "window_time", "total_number"])
+    doubled = F.col("total_number") * F.lit(factor)
+    return rows.select("account_id", "window_time", doubled.alias("doubled")) \
+        .where(F.col("doubled") > F.lit(threshold))
+
+
+def new_archive_report(spark: SparkSession, base: str) -> DataFrame:
+    txns = archived_transactions(spark, base).where(F.col("account_id").isNotNull())
+    return reports.account_report(txns, "1 minute", bounds=True)
+
+
+def archive_report_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The stored report table after upserting the archive's minute report by key."""
+    from eventide.operators.upsert import upsert
+    return upsert(stored_report(spark, base), new_archive_report(spark, base), REPORT_TABLE_KEYS)
+
+
+def changed_report_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Stored report rows the new archive report would change, old and new side by side."""
+    from eventide.operators.upsert import changed_rows
+    return changed_rows(
+        stored_report(spark, base), new_archive_report(spark, base), REPORT_TABLE_KEYS,
+        {"total_number": None, "total_amount": 1e-9, "average_amount": 1e-9},
+        {"total_number": ("old_number", "new_number"), "total_amount": ("old_amount", "new_amount"),
+         "average_amount": ("old_average", "new_average")})
+
+
+ENCODE_TRANSACTIONS_CHECK_SQL = """
+SELECT account_id, transaction_time, amount FROM txn_archive
+"""
+TRANSACTION_WINDOW_RELEASE_SQL = """
+SELECT account_id, make_timestamp((epoch_us(transaction_time) // 10000) * 10000) AS window_start,
+       amount AS total_amount, 1::BIGINT AS total_number
+FROM txn_archive WHERE transaction_time IS NOT NULL
+"""
+APPROX_AMOUNT_COUNTS_SQL = """
+SELECT date_trunc('hour', transaction_time) AS window_start, count(*) AS amounts
+FROM txn_archive WHERE amount IS NOT NULL AND transaction_time IS NOT NULL GROUP BY 1
+"""
+APPROX_ACCOUNT_EXACT_SQL = """
+SELECT date_trunc('hour', transaction_time) AS window_start, count(*) AS row_count,
+       count(DISTINCT account_id)::DOUBLE AS accounts
+FROM txn_archive WHERE account_id IS NOT NULL AND transaction_time IS NOT NULL GROUP BY 1
+"""
+MAP_FILTER_DOUBLES_SQL = """
+SELECT account_id, window_time, total_number * 2 AS doubled FROM account_aggregation WHERE total_number * 2 > 5
+"""
+_NEW_REPORT = _report_sql(60_000_000, True, where="AND account_id IS NOT NULL")
+ARCHIVE_REPORT_UPSERT_SQL = f"""
+WITH new AS ({_NEW_REPORT}),
+stored AS (SELECT DISTINCT ON (account_id, window_time) * FROM account_aggregation)
+SELECT * FROM stored s WHERE NOT EXISTS
+  (SELECT 1 FROM new n WHERE n.account_id = s.account_id AND n.window_time = s.window_time)
+UNION ALL SELECT * FROM new
+"""
+CHANGED_REPORT_ROWS_SQL = f"""
+WITH new AS ({_NEW_REPORT}),
+stored AS (SELECT DISTINCT ON (account_id, window_time) * FROM account_aggregation)
+SELECT s.account_id, s.window_time, s.total_number AS old_number, n.total_number AS new_number,
+       s.total_amount AS old_amount, n.total_amount AS new_amount,
+       s.average_amount AS old_average, n.average_amount AS new_average
+FROM stored s JOIN new n ON s.account_id = n.account_id AND s.window_time = n.window_time
+WHERE s.total_number IS DISTINCT FROM n.total_number
+   OR (s.total_amount IS NULL) <> (n.total_amount IS NULL)
+   OR abs(s.total_amount - n.total_amount) > 1e-9 * greatest(abs(s.total_amount), abs(n.total_amount))
+   OR (s.average_amount IS NULL) <> (n.average_amount IS NULL)
+   OR abs(s.average_amount - n.average_amount) > 1e-9 * greatest(abs(s.average_amount), abs(n.average_amount))
+"""
+
+
+def transactions_to_topic(spark: SparkSession, base: str) -> DataFrame:
+    """Publish every archived transaction as a keyless object-dialect message; the landed messages."""
+    from eventide.session import work_dir
+    from eventide.sinks.topic import land_messages, object_messages, read_landed_messages
+    out = work_dir(spark, "topic")
+    land_messages(object_messages(archived_transactions(spark, base)), out)
+    return read_landed_messages(spark, out)
