@@ -1,52 +1,108 @@
 """User code per key and tumbling window (the process-window hook).
 
-``process_window`` hands each (key, window) group to a Python function as a
-pandas DataFrame and emits whatever rows it returns. Spark shuffles by the
-group, then runs the function per group inside the executors with Arrow
-batches (``applyInPandas``). Use it only where built-in aggregates cannot
-express the logic: a group is held in one task's memory, so very hot keys
-should be pre-split by the caller's own logic when the function allows it.
+``process_window`` calls a Python function once per (key, window) group with
+all of the group's rows and emits whatever rows it returns. Spark does the
+heavy lifting: it shuffles rows by (key, window start) and sorts each
+partition by them, so every group arrives contiguous. One ``mapInPandas``
+pass then walks each partition's Arrow batches, cuts them at group
+boundaries, carries an unfinished group over to the next batch, and calls
+the function per group. There is no per-group Arrow round trip, so a million
+small windows cost a million function calls, not a million serializations.
+
+Memory holds one batch plus the current group. A group is by definition
+handed over whole, so an extremely hot (key, window) group is as large as
+the function's contract requires; all other work stays in Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.functions.time import window_end, window_start
 
+Hook = Callable[[tuple, pd.DataFrame], "pd.DataFrame | Iterable[tuple]"]
+
+
+def _group_breaks(keys: pd.Series, starts: pd.Series) -> list[int]:
+    """Row positions where a new (key, window start) group begins (null keys equal)."""
+    same_key = (keys == keys.shift()) | (keys.isna() & keys.shift().isna())
+    same_start = starts == starts.shift()
+    new = ~(same_key & same_start)
+    if len(new):
+        new.iloc[0] = True
+    return list(new.to_numpy().nonzero()[0])
+
+
+def _run_groups(fn: Hook, key: str, columns: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: pd.DataFrame | None = None
+        out_rows: list = []
+        out_frames: list[pd.DataFrame] = []
+
+        def call(group: pd.DataFrame) -> None:
+            k = group[key].iat[0]
+            result = fn((None if pd.isna(k) else k, group["window_start"].iat[0],
+                         group["window_end"].iat[0]), group)
+            if isinstance(result, pd.DataFrame):
+                out_frames.append(result)
+            elif result is not None:
+                out_rows.extend(result)
 
-def process_window(df: DataFrame, key: str, time: str, size: str | int,
-                   fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+        def flush() -> Iterator[pd.DataFrame]:
+            frames = list(out_frames)
+            if out_rows:
+                frames.append(pd.DataFrame.from_records(out_rows, columns=columns))
+            out_frames.clear()
+            out_rows.clear()
+            if frames:
+                yield pd.concat(frames, ignore_index=True)[columns]
+
+        for batch in batches:
+            if carry is not None and len(carry):
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if not len(batch):
+                continue
+            breaks = _group_breaks(batch[key], batch["window_start"])
+            for lo, hi in zip(breaks, breaks[1:]):
+                call(batch.iloc[lo:hi])
+            carry = batch.iloc[breaks[-1]:]
+            yield from flush()
+        if carry is not None and len(carry):
+            call(carry)
+        yield from flush()
+    return run
+
+
+def process_window(df: DataFrame, key: str, time: str, size: str | int, fn: Hook,
+                   schema: str | T.StructType, partitions: int | None = None) -> DataFrame:
     """Call ``fn((key, window_start, window_end), rows)`` once per key and window.
 
-    ``rows`` holds the group's rows (with ``window_start`` and ``window_end``
-    columns added); ``fn`` returns a pandas DataFrame matching ``schema``.
+    ``rows`` is a pandas DataFrame of the group's rows with ``window_start``
+    and ``window_end`` added. ``fn`` returns a pandas DataFrame or an iterable
+    of tuples matching ``schema``.
     """
     windowed = (df.where(F.col(time).isNotNull())
                   .withColumn("window_start", window_start(time, size)))
     windowed = windowed.withColumn("window_end", window_end("window_start", size))
-
-    def run(group_key, pdf: pd.DataFrame) -> pd.DataFrame:
-        k, start = group_key
-        return fn((k, start, pdf["window_end"].iloc[0]), pdf)
-
-    return windowed.groupBy(key, "window_start").applyInPandas(run, schema)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    grouped = (windowed.repartition(n, key, "window_start")
+                       .sortWithinPartitions(key, "window_start"))
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    return grouped.mapInPandas(_run_groups(fn, key, out_schema.fieldNames()), out_schema)
 
 
-def window_summary(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Example hook: one row per group with its size and the amounts' spread."""
+def window_summary(group: tuple, rows: pd.DataFrame) -> list[tuple]:
+    """Example hook: one row per group with its size and the amounts' range."""
     key, start, end = group
     amounts = rows["amount"].dropna()
-    return pd.DataFrame({
-        "account_id": [key], "window_start": [start], "window_end": [end],
-        "rows": [len(rows)],
-        "min_amount": [float(amounts.min()) if len(amounts) else None],
-        "max_amount": [float(amounts.max()) if len(amounts) else None],
-    })
+    has = len(amounts) > 0
+    return [(key, start, end, len(rows),
+             float(amounts.min()) if has else None, float(amounts.max()) if has else None)]
 
 
 WINDOW_SUMMARY_SCHEMA = ("account_id string, window_start timestamp, window_end timestamp, "

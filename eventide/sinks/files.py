@@ -14,6 +14,8 @@ once it holds that many lines.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +53,11 @@ def rename_part_files(spark: SparkSession, base: str, old: str, new: str) -> int
     """Give the part files this writer just committed under ``base`` a new suffix.
 
     Runs on the driver over file metadata only (one rename per file, no data).
+    Local folders are renamed directly; other file systems through Hadoop.
     """
+    local = _local_path(base)
+    if local is not None:
+        return _rename_local(local, old, new)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(base)
@@ -67,6 +73,26 @@ def rename_part_files(spark: SparkSession, base: str, old: str, new: str) -> int
     return renamed
 
 
+def _local_path(base: str) -> str | None:
+    if base.startswith("file:"):
+        return base[len("file:"):].replace("///", "/", 1) if base.startswith("file:///") else base[5:]
+    return None if "://" in base else base
+
+
+def _rename_local(root: str, old: str, new: str) -> int:
+    renamed = 0
+    for folder, _, names in os.walk(root):
+        for name in names:
+            if name.startswith("part-") and name.endswith(old):
+                stem = name[: -len(old)]
+                os.rename(os.path.join(folder, name), os.path.join(folder, stem + new))
+                crc = os.path.join(folder, f".{name}.crc")
+                if os.path.exists(crc):
+                    os.rename(crc, os.path.join(folder, f".{stem}{new}.crc"))
+                renamed += 1
+    return renamed
+
+
 def read_bucketed_lines(spark: SparkSession, base: str, with_file: bool = False) -> DataFrame:
     """Read landed lines back as ``bucket_path, line`` (and the file each came from).
 
