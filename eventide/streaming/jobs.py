@@ -135,7 +135,12 @@ def drop_redeliveries(watermarked: DataFrame) -> DataFrame:
 def minute_report_job(txns: DataFrame, changelog: str, checkpoint: str,
                       delay: str | int = "5 seconds", once: bool = True,
                       interval: str = "5 seconds") -> StreamingQuery:
-    """Keep the minute report in an upsert changelog; update mode, restartable."""
+    """Keep the minute report in an upsert changelog; update mode, restartable.
+
+    ``delay`` bounds both the tolerated disorder and the state kept: a
+    window's state is dropped once the newest event time passes its end by
+    ``delay``. Runs every ``interval`` when live.
+    """
     report = report_stream(txns.where(F.col("account_id").isNotNull()), "1 minute", delay)
     writer = (report.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog))
                     .option("checkpointLocation", checkpoint))
@@ -263,9 +268,15 @@ def ingestion_stream(envelopes: DataFrame, ticks: DataFrame | None = None,
 
 def ingestion_job(envelopes: DataFrame, out: str, checkpoint: str, ticks: DataFrame | None = None,
                   max_lines: int = 100_000, once: bool = True,
-                  roll_interval: str = "10 seconds", tag: str = cr.EXPECTED_TAG) -> StreamingQuery:
-    """Land released payloads as lines under their bucket path parts (file sink, exactly once)."""
-    lines = ingestion_stream(envelopes, ticks, tag=tag).select("value", *cr.PATH_PARTS)
+                  roll_interval: str = "10 seconds", tag: str = cr.EXPECTED_TAG,
+                  delay: str | int = "30 seconds") -> StreamingQuery:
+    """Land released payloads as lines under their bucket path parts (file sink, exactly once).
+
+    The file sink commits each micro-batch's files in its log under ``out``;
+    readers of ``out`` see only committed files, so a stopped run's partial
+    files are never read and a restart rewrites that batch exactly once.
+    """
+    lines = ingestion_stream(envelopes, ticks, tag=tag, delay=delay).select("value", *cr.PATH_PARTS)
     writer = (lines.writeStream.format("text").partitionBy(*cr.PATH_PARTS)
               .option("path", out).option("checkpointLocation", checkpoint)
               .option("maxRecordsPerFile", str(max_lines)))
