@@ -81,9 +81,7 @@ def rolled_crawl_files(spark: SparkSession, base: str, max_lines: int = 100_000)
     """Land kept payloads in files of at most ``max_lines`` lines; one row per file."""
     kept = cr.kept_envelopes(envelopes(spark, base))
     out = work_dir(spark, "rolled-files")
-    # A line break inside a payload would end a line early, so count rows written.
-    files.write_bucketed_lines(kept.withColumn("data_json", F.regexp_replace("data_json", "[\r\n]", " ")),
-                               out, order="arrival_seq", max_lines=max_lines)
+    files.write_bucketed_lines(kept, out, order="arrival_seq", max_lines=max_lines)
     return files.file_line_counts(spark, out)
 
 
