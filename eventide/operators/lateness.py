@@ -65,8 +65,10 @@ def prior_max(df: DataFrame, order: list[str], value: str, out: str = "prior_max
     if not unique_order:
         # The first peer in any order sees exactly the strictly earlier keys,
         # and the running maximum never decreases, so take the peers' minimum.
+        # A null (nothing earlier in the block) sorts first in the struct.
         peers = Window.partitionBy("_blk", *order)
-        scanned = scanned.withColumn("_local", F.min("_local").over(peers))
+        first = F.min(F.struct(F.col("_local").isNotNull().alias("known"), F.col("_local").alias("v")))
+        scanned = scanned.withColumn("_local", first.over(peers)["v"])
 
     block_max = ranged.groupBy("_blk").agg(F.max(value).alias("_bmax"))
     before = F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
