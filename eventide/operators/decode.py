@@ -89,24 +89,29 @@ def decode_transactions(df: DataFrame, value: str = "msg_value",
               .when(time.isNull(), F.lit("bad_event_time")))
     typed = staged.select(*keep, account.alias("_account"), time.alias("_time"),
                           parse_amount(F.col("_f.amount")).alias("_amount"),
-                          error.alias("error"))
-    ok = F.col("error").isNull()
-    return typed.select(
-        *keep,
-        F.when(ok, F.col("_account")).alias("account_id"),
-        F.when(ok, F.col("_time")).alias("transaction_time"),
-        F.when(ok, F.col("_amount")).alias("amount"),
-        "error")
+                          error.alias("_error"))
+    ok = F.col("_error").isNull()
+    decoded = F.struct(F.when(ok, F.col("_account")).alias("account_id"),
+                       F.when(ok, F.col("_time")).alias("transaction_time"),
+                       F.when(ok, F.col("_amount")).alias("amount"),
+                       F.col("_error").alias("error"))
+    # The decoded columns come out of a one-row generator: a later filter on
+    # them (say, error IS NULL) then runs above the parse instead of being
+    # pushed below it with the parse inlined, which would parse every message
+    # twice. Filters on the carried columns still reach the scan.
+    return typed.select(*keep, F.inline(F.array(decoded)))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message identity (topic, partition, offset).
 
     Repeated deliveries of one message are identical rows, so any copy may be
-    kept. A producer retry sits at a new offset and stays. Hash-partitioned
-    on the identity with a map-side combine, so copies collapse before the shuffle.
+    kept. A producer retry sits at a new offset and stays. Because copies are
+    identical, a plain ``distinct`` is exact: one hash aggregation keyed on
+    the rows themselves, with a map-side combine so copies collapse before the
+    shuffle (no sort, unlike keeping the first row per identity).
     """
-    return df.dropDuplicates(["topic", "topic_partition", "msg_offset"])
+    return df.distinct()
 
 
 def encode_object_json(account: Column, time: Column, amount: Column) -> Column:
