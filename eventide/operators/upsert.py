@@ -1,11 +1,15 @@
 """Upserts keyed by a primary key, expressed as DataFrame plans.
 
 ``upsert(stored, new, keys)`` is the table after the merge: every new row,
-plus the stored rows whose key is not new. It compiles to one left-anti join
-and a union. Both sides are hash-partitioned on the key, so when ``new`` is a
-report aggregated on the same key the aggregate's partitioning is reused and
-only the stored table is shuffled. Applying the same batch twice gives the
-same table, because a key's new row simply replaces itself.
+plus the stored rows whose key is not new. It is one full outer join on the
+key: a key's new row wins when there is one. When ``new`` is a report
+aggregated on the same key, the aggregate's hash partitioning is reused, so
+only the stored table is shuffled and the report is computed once. Applying
+the same batch twice gives the same table, because a key's new row simply
+replaces itself.
+
+Stored copies sharing a key are identical, so they are collapsed by key
+first; that sorts by the key, which the sort-merge join reuses.
 """
 
 from __future__ import annotations
@@ -14,16 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedupe_stored(stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored copies that share a key are identical; keep one per key."""
-    return stored.dropDuplicates(keys)
-
-
 def upsert(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """The stored table after replacing or adding ``new`` rows by ``keys``."""
     cols = stored.columns
-    untouched = dedupe_stored(stored, keys).join(new.select(*keys), keys, "left_anti")
-    return untouched.select(*cols).unionByName(new.select(*cols))
+    values = [c for c in cols if c not in keys]
+    s = stored.dropDuplicates(keys).select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values])
+    n = new.select(*keys, F.lit(True).alias("_new"), *[F.col(c).alias(f"_new_{c}") for c in values])
+    merged = s.join(n, keys, "full_outer")
+    fresh = F.col("_new").isNotNull()
+    out = {k: F.col(k) for k in keys}
+    out.update({c: F.when(fresh, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")) for c in values})
+    return merged.select(*[out[c].alias(c) for c in cols])
 
 
 def _differs(old: F.Column, new: F.Column, relative: float | None) -> F.Column:
@@ -42,7 +47,7 @@ def changed_rows(stored: DataFrame, new: DataFrame, keys: list[str],
     ``compare`` maps a column to a relative tolerance (None: exact, null equals
     null); ``names`` maps it to the (old, new) output names.
     """
-    s = dedupe_stored(stored, keys).select(*keys, *[F.col(c).alias(f"_old_{c}") for c in compare])
+    s = stored.dropDuplicates(keys).select(*keys, *[F.col(c).alias(f"_old_{c}") for c in compare])
     n = new.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in compare])
     joined = s.join(n, keys, "inner")
     diff = None
