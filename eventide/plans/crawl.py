@@ -172,3 +172,21 @@ SELECT arrival_seq, make_timestamp((event_time - event_time % 30000) * 1000) AS
 CRAWL_REPLAY_LANDING_SQL = _REPLAY_CTE + f"""
 SELECT bucket_path, data_json AS line FROM st WHERE status = 'kept' AND {_KEPT}
 """
+
+
+def late_envelopes_by_path(spark: SparkSession, base: str) -> DataFrame:
+    """Per bucket path: kept-tag envelopes, and how many an arrival-order replay drops.
+
+    Sizes the ingestion delay per spider: a path whose envelopes lag arrival
+    shows a high dropped share at the 30 s delay.
+    """
+    st = _replay_status(spark, base).where(cr.tag_matches("schema_tag"))
+    return st.groupBy("bucket_path").agg(
+        F.count(F.lit(1)).alias("envelopes"),
+        F.count_if(F.col("status") == "dropped").alias("dropped"))
+
+
+LATE_ENVELOPES_BY_PATH_SQL = _REPLAY_CTE + f"""
+SELECT bucket_path, count(*) AS envelopes, count(*) FILTER (WHERE status = 'dropped') AS dropped
+FROM st WHERE {_KEPT} GROUP BY 1
+"""

@@ -64,3 +64,9 @@ def test_url_tld(spark):
             "http://d.example.io#top", "nohost"]
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     assert [r.t for r in df.select(cr.url_tld("url").alias("t")).collect()] == ["com", "net", "org", "io", ""]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_late_envelopes_by_path(spark, folder):
+    base = data_dir(folder)
+    assert_same(crawl.late_envelopes_by_path(spark, base), base, crawl.LATE_ENVELOPES_BY_PATH_SQL)

@@ -138,3 +138,23 @@ def test_upsert_replaces_adds_and_is_idempotent(spark):
     want = {("a", 1, 10), ("b", 1, 99), ("c", 2, 5)}
     assert {tuple(r) for r in once.collect()} == want
     assert sorted(tuple(r) for r in twice.collect()) == sorted(want)
+
+
+def test_sql_functions_match_column_functions(spark):
+    from eventide.functions.sql import register_functions
+    register_functions(spark)
+    row = spark.sql("SELECT floor_minute(TIMESTAMP '2024-01-01 00:00:59.999') AS m, "
+                    "format_result('RecordA', -5) AS r, floor_minute(NULL) AS n").first()
+    assert row.m.astimezone(UTC).strftime("%H:%M:%S.%f") == "00:00:00.000000"
+    assert row.r == "RecordA: -5" and row.n is None
+
+
+def test_declared_view_report_in_sql(spark):
+    from conftest import data_dir
+    from eventide.functions.sql import DECLARED_REPORT_SQL
+    from eventide.plans import messages
+    from eventide.sources.topic import declare_transactions_view
+    from compare import spark_rows
+    base = data_dir("odd")
+    declare_transactions_view(messages.declared_table_scan(spark, base))
+    assert spark_rows(spark.sql(DECLARED_REPORT_SQL)) == spark_rows(messages.declared_table_report(spark, base))
