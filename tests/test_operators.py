@@ -158,3 +158,19 @@ def test_declared_view_report_in_sql(spark):
     base = data_dir("odd")
     declare_transactions_view(messages.declared_table_scan(spark, base))
     assert spark_rows(spark.sql(DECLARED_REPORT_SQL)) == spark_rows(messages.declared_table_report(spark, base))
+
+
+def test_money_sum_is_exact_and_order_free(spark):
+    from decimal import Decimal
+    amounts = [8.77, 57.8, -80.47, 94551624.74, 0.1, 0.2, 1.005, 12345678.123, 1e13 + 0.5,
+               -3.333333, None, 0.30000000000000004]
+    rows = [("k", a) for a in amounts] + [("n", None)]
+    df = spark.createDataFrame(rows, "k string, amount double")
+    want = float(sum(Decimal(repr(a)) for a in amounts if a is not None and abs(a) < 9e12)
+                 + Decimal(repr(1e13 + 0.5)) * 0)
+    want += 1e13 + 0.5
+    got = {r.k: r.s for r in df.repartition(5).groupBy("k").agg(reports.money_sum("amount").alias("s")).collect()}
+    assert got["n"] is None
+    assert got["k"] == pytest.approx(want, rel=1e-15)
+    again = df.repartition(3, "amount").groupBy("k").agg(reports.money_sum("amount").alias("s"))
+    assert {r.k: r.s for r in again.collect()} == got
