@@ -139,3 +139,20 @@ FROM ok WHERE account_id IS NOT NULL
 
 
 MINUTE_REPORT_TO_TABLE_SQL, TRANSACTION_ARCHIVE_TO_PARQUET_SQL, ARCHIVE_AND_ACTIVITY_FAN_OUT_SQL = _sql()
+
+
+def account_activity_windows_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The activity job end to end: ten-second windows, 5 s delay plus 5 s lateness, update mode.
+
+    Every firing (and every late revision) is upserted into a per-epoch
+    changelog; the converged rows are each window's final count and total.
+    """
+    root = work_dir(spark, "activity-job")
+    decoded = _decoded_topic(spark, base, root)
+    counts = jobs.activity_stream(decoded)
+    from eventide.sinks.changelog import changelog_writer
+    jobs.run_until_done(counts.writeStream.outputMode("update")
+                        .foreachBatch(changelog_writer(f"{root}/changelog"))
+                        .option("checkpointLocation", f"{root}/checkpoint"))
+    final = latest_per_key(read_changelog(spark, f"{root}/changelog"), ["account_id", "window_start"])
+    return final.select("account_id", "window_start", "window_end", "total_number", "total_amount")

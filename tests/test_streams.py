@@ -3,13 +3,14 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import data_dir
-from eventide.plans import crawl, streams
+from eventide.plans import crawl, messages, streams
 
 CASES = [
     (streams.crawl_result_ingestion_stream, crawl.CRAWL_RESULT_INGESTION_SQL),
     (streams.minute_report_to_table, streams.MINUTE_REPORT_TO_TABLE_SQL),
     (streams.transaction_archive_to_parquet, streams.TRANSACTION_ARCHIVE_TO_PARQUET_SQL),
     (streams.archive_and_activity_fan_out, streams.ARCHIVE_AND_ACTIVITY_FAN_OUT_SQL),
+    (streams.account_activity_windows_stream, messages.ACCOUNT_ACTIVITY_WINDOWS_SQL),
 ]
 
 
