@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.time import duration_ms
 from eventide.operators import crawl as cr
 from eventide.operators.upsert import upsert
 from eventide.session import work_dir
 from eventide.sinks import files
-from eventide.sinks.changelog import latest_per_key, read_changelog
+from eventide.sinks.changelog import changelog_writer, latest_per_key, read_changelog
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs
 
@@ -60,8 +61,8 @@ def heartbeat_window_flush(spark: SparkSession, base: str, interval: str = "10 s
 
     run("data")
     # Ticks every interval after the newest event, until past the last window's close.
-    step = jobs.duration_ms(interval)
-    horizon = jobs.duration_ms("30 seconds") * 2 + step
+    step = duration_ms(interval)
+    horizon = duration_ms("30 seconds") * 2 + step
     newest = read_table(spark, base, "crawl_envelopes", ["event_time"]).agg(F.max("event_time").alias("m"))
     tick_times = newest.where(F.col("m").isNotNull()).select(
         F.explode(F.sequence(F.col("m") + F.lit(step), F.col("m") + F.lit(horizon), F.lit(step)))
@@ -150,7 +151,6 @@ def account_activity_windows_stream(spark: SparkSession, base: str) -> DataFrame
     root = work_dir(spark, "activity-job")
     decoded = _decoded_topic(spark, base, root)
     counts = jobs.activity_stream(decoded)
-    from eventide.sinks.changelog import changelog_writer
     jobs.run_until_done(counts.writeStream.outputMode("update")
                         .foreachBatch(changelog_writer(f"{root}/changelog"))
                         .option("checkpointLocation", f"{root}/checkpoint"))

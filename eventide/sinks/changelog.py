@@ -1,10 +1,12 @@
 """An idempotent changelog sink for update-mode streaming results.
 
-``foreachBatch`` hands each micro-batch with its epoch id. The writer
-overwrites one folder per epoch (``epoch=<id>``), so a batch that is replayed
-after a failure replaces its own earlier attempt instead of adding to it.
-Readers take, per key, the row of the newest epoch: the converged table. A
-stored table can be merged under it with :func:`eventide.operators.upsert.upsert`.
+``foreachBatch`` hands each micro-batch with its epoch id. The writer appends
+the batch under one folder per epoch (``epoch=<id>``). An update-mode batch
+holds one row per key, and a batch replayed after a failure recomputes the
+same rows, so a replay can only repeat identical rows within its epoch.
+Readers take, per key, the row of the newest epoch, which makes replays
+harmless and yields the converged table. Nothing is ever deleted. A stored
+table can be merged under it with :func:`eventide.operators.upsert.upsert`.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch under its epoch folder."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
+        batch.write.mode("append").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
     return write
 
 

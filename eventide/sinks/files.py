@@ -26,11 +26,6 @@ LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType())] +
                             [T.StructField(p, T.StringType()) for p in PATH_PARTS])
 
 
-def bucket_line_rows(df: DataFrame, path: str = "bucket_path", line: str = "data_json") -> DataFrame:
-    """The rows a bucketed writer lands: the five path parts and the line text."""
-    return df.select(*split_bucket_path(path), F.coalesce(F.col(line), F.lit("")).alias("value"))
-
-
 def write_bucketed_lines(df: DataFrame, base: str, *, path: str = "bucket_path",
                          line: str = "data_json", order: str | None = None,
                          max_lines: int | None = None, partitions: int | None = None,

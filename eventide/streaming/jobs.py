@@ -17,11 +17,13 @@ is emitted once, when the watermark passes its end.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventide.functions.time import duration_ms, spark_interval, window_end
+from eventide.functions.time import duration_ms, spark_interval
 from eventide.operators import crawl as cr
 from eventide.operators.decode import decode_transactions
 from eventide.operators.reports import money_sum
@@ -38,7 +40,6 @@ def table_stream(spark: SparkSession, base: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    import os
     if os.path.isdir(path) or "://" in path:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
@@ -296,6 +297,3 @@ def flush_ticks(spark: SparkSession, envelopes: DataFrame, folder: str,
     ticks = envelopes.agg(end.alias("event_time")).where(F.col("event_time").isNotNull())
     tick_envelopes(ticks).write.mode("append").parquet(folder)
 
-
-def window_end_of(start: str, size: str | int) -> F.Column:
-    return window_end(start, size)
