@@ -156,3 +156,17 @@ def account_activity_windows_stream(spark: SparkSession, base: str) -> DataFrame
                         .option("checkpointLocation", f"{root}/checkpoint"))
     final = latest_per_key(read_changelog(spark, f"{root}/changelog"), ["account_id", "window_start"])
     return final.select("account_id", "window_start", "window_end", "total_number", "total_amount")
+
+
+def delimited_window_sums_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The text job as a stream: parse, quarantine, ascending watermark, upserted sums.
+
+    The final sums are also written as ``result`` lines to a text folder.
+    """
+    root = work_dir(spark, "text-job")
+    lines = jobs.table_stream(spark, base, "text_lines")
+    jobs.delimited_sums_job(lines, f"{root}/changelog", f"{root}/quarantine", f"{root}/checkpoint")
+    final = latest_per_key(read_changelog(spark, f"{root}/changelog"), ["record", "window_start"])
+    final = final.select("record", "window_start", "total", "result")
+    final.select("result").write.mode("append").text(f"{root}/results")
+    return final

@@ -297,3 +297,62 @@ def flush_ticks(spark: SparkSession, envelopes: DataFrame, folder: str,
     ticks = envelopes.agg(end.alias("event_time")).where(F.col("event_time").isNotNull())
     tick_envelopes(ticks).write.mode("append").parquet(folder)
 
+
+
+# ---------------------------------------------------------------- text job
+
+def delimited_sums_stream(lines: DataFrame, size: str | int = "2 minutes") -> tuple[DataFrame, DataFrame]:
+    """Parsed line stream into (two-minute sums, quarantined lines).
+
+    The watermark is ascending (no tolerated disorder). Sums are BIGINT
+    totals of the epoch-ms field per label and window, with their
+    ``'label: total'`` result line.
+    """
+    from eventide.operators.delimited import format_result, parse_delimited
+    parsed = parse_delimited(lines)
+    bad = parsed.where(F.col("error").isNotNull()).select("line_no", "line_text", "error")
+    # A streaming watermark starts at the epoch, so times before 1970 would
+    # count as late. Watermark a copy shifted forward by whole days (a whole
+    # number of windows, so alignment is unchanged) and shift the start back.
+    shift = EPOCH_SHIFT_MS - EPOCH_SHIFT_MS % duration_ms(size)
+    ok = parsed.where(F.col("error").isNull()).withColumn(
+        "event_ts", F.timestamp_millis(F.col("event_ms") + F.lit(shift)))
+    sums = (ascending_watermark(ok, "event_ts")
+            .groupBy("record", F.window("event_ts", spark_interval(size)).alias("w"))
+            .agg(F.sum("event_ms").alias("total"))
+            .select("record",
+                    F.timestamp_micros(F.unix_micros("w.start") - F.lit(shift * 1000)).alias("window_start"),
+                    "total", format_result("record", "total").alias("result")))
+    return sums, bad
+
+
+# 200,000 days: moves any time after the year 1422 past the epoch.
+EPOCH_SHIFT_MS = 200_000 * 86_400_000
+
+
+def delimited_sums_job(lines: DataFrame, changelog: str, quarantine: str, checkpoint: str,
+                       size: str | int = "2 minutes") -> None:
+    """Run the text job: sums upserted per epoch, bad lines to their own folder."""
+    sums, bad = delimited_sums_stream(lines, size)
+    run_until_done(bad.writeStream.format("parquet").option("path", quarantine)
+                   .option("checkpointLocation", checkpoint + "-quarantine"))
+    run_until_done(sums.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog))
+                   .option("checkpointLocation", checkpoint))
+
+
+# ---------------------------------------------------------------- topic read
+
+def topic_read_job(topic: DataFrame, out: str, checkpoint: str,
+                   dedupe_within: str = "1 hour") -> StreamingQuery:
+    """Read a topic from its earliest offsets as text values into Parquet, once per message.
+
+    Consumed offsets (or files) live in the checkpoint, so a restart resumes
+    after the last committed batch. Redeliveries share their arrival time and
+    are dropped within ``dedupe_within`` of it.
+    """
+    values = (topic.select(*IDENTITY, "broker_time",
+                           F.col("msg_value").cast("string").alias("value_text"))
+                   .withWatermark("broker_time", dedupe_within)
+                   .dropDuplicatesWithinWatermark(IDENTITY))
+    return run_until_done(values.writeStream.format("parquet").option("path", out)
+                          .option("checkpointLocation", checkpoint))

@@ -29,3 +29,24 @@ def test_heartbeat_releases_every_kept_envelope_once(spark):
     by = {r.released_by: r.n for r in rows.groupBy("released_by").agg(F.count("*").alias("n")).collect()}
     # The newest windows stay open until ticks arrive; older ones close on data alone.
     assert by.get("heartbeat", 0) > 0 and by.get("data", 0) > 0
+
+
+def test_text_job_stream_matches_batch_sums(spark):
+    from eventide.plans import text
+    base = data_dir("odd")
+    assert_same(streams.delimited_window_sums_stream(spark, base), base, text.DELIMITED_WINDOW_SUMS_SQL)
+
+
+def test_live_heartbeat_ticks(spark, scratch):
+    import os
+    from eventide.streaming import jobs
+    ticks = jobs.heartbeat_ticks(spark, "2 seconds")
+    assert ticks.isStreaming
+    q = (ticks.writeStream.format("parquet").option("path", os.path.join(scratch, "t"))
+         .option("checkpointLocation", os.path.join(scratch, "c")).trigger(processingTime="1 second").start())
+    try:
+        q.awaitTermination(7)
+    finally:
+        q.stop()
+    got = spark.read.parquet(os.path.join(scratch, "t")).collect()
+    assert got and all(r.schema_tag == "heartbeat" and r.bucket_path is None for r in got)
