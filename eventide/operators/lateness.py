@@ -114,14 +114,16 @@ def classify(df: DataFrame, order: list[str], t_ms: str, size: str | int, delay:
 
 def first_closing_arrival(df: DataFrame, order: list[str], t_ms: str, arrival_us: str,
                           windows: DataFrame, size: str | int, delay: str | int,
-                          offset: int = 1, *, blocks: int | None = None) -> DataFrame:
+                          offset: int = 1, *, blocks: int | None = None,
+                          running_max: str | None = None) -> DataFrame:
     """For each window start in ``windows``, the first arrival after which it closes.
 
     A window ``[s, e)`` closes once ``M - d - offset >= e - 1`` with ``M`` the
     running maximum including the current row, i.e. once ``M >= e + d + offset - 1``.
     ``arrival_us`` must not decrease along ``order``. ``windows`` has a
     ``window_start_ms`` column; the result adds ``fired_at_us`` (null if the
-    input ends first).
+    input ends first). ``running_max`` names a column of ``df`` that already
+    holds the running maximum including each row, to skip computing it.
 
     Rows are bucketed by ``k = floor((M - d - offset + 1) / size)``: the window
     ending at ``e`` (a multiple of ``size``) closes at the first row with
@@ -130,8 +132,11 @@ def first_closing_arrival(df: DataFrame, order: list[str], t_ms: str, arrival_us
     merged with the distinct window ends, answers every window at once.
     """
     size_ms, shift = duration_ms(size), duration_ms(delay) + offset - 1
-    with_m = prior_max(df.select(*order, t_ms, arrival_us), order, t_ms, "_m",
-                       blocks=blocks, include_current=True)
+    if running_max:
+        with_m = df.select(arrival_us, F.col(running_max).alias("_m"))
+    else:
+        with_m = prior_max(df.select(*order, t_ms, arrival_us), order, t_ms, "_m",
+                           blocks=blocks, include_current=True)
     buckets = (with_m.where(F.col("_m").isNotNull())
                      .groupBy(F.floor((F.col("_m") - F.lit(shift)) / F.lit(size_ms)).alias("_k"))
                      .agg(F.min(arrival_us).alias("_first")))

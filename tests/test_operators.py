@@ -107,6 +107,7 @@ def test_first_closing_arrival_brute_force(spark):
 
 
 def test_decoder_cases(spark):
+    # Made-up messages for the test, including broken and oddly spaced ones.
     vals = [b'{"accountId":"account-0","transactionTime":1704067200000,"amount":0.5}',
             b'{"account_id":"account-0","transaction_time":"2024-01-01 00:00:00.000","amount":0.5}',
             b'{"accountId":"account-0","transactionTime":"1704067200000","amount":"0.5"}',

@@ -77,6 +77,7 @@ def test_restart_on_same_checkpoint(spark, scratch):
 def test_heartbeat_tick_releases_row_and_is_not_written(spark, scratch):
     env_dir, tick_dir = os.path.join(scratch, "env"), os.path.join(scratch, "ticks")
     schema = "arrival_seq BIGINT, schema_tag STRING, event_time BIGINT, bucket_path STRING, data_json STRING"
+    # A made-up envelope for the test.
     spark.createDataFrame([(1, "crawl.result.v1", 1000, "d/s/p/q/t/", "1: x")], schema).write.parquet(env_dir)
     spark.createDataFrame([], schema).write.parquet(tick_dir)
     env = jobs.folder_stream(spark, env_dir, schema)
