@@ -56,9 +56,10 @@ def crawl_released_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def crawl_path_partitions(spark: SparkSession, base: str) -> DataFrame:
-    """Each kept envelope's five bucket-path parts and its line."""
+    """Each kept envelope's five bucket-path parts and its line, landed partitioned by them."""
     kept = cr.kept_envelopes(envelopes(spark, base, ["arrival_seq", "schema_tag", "bucket_path",
                                                      "data_json"]))
+    files.write_bucketed_lines(kept, work_dir(spark, "path-partitions"), order="arrival_seq")
     return kept.select("arrival_seq", *cr.split_bucket_path("bucket_path"),
                        F.col("data_json").alias("line"))
 
@@ -111,9 +112,14 @@ def crawl_late_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def crawl_replay_landing(spark: SparkSession, base: str) -> DataFrame:
-    """Lines the ingestion writes on an arrival-order replay: late envelopes are lost."""
+    """Lines the ingestion writes on an arrival-order replay: late envelopes are lost.
+
+    The kept lines are landed as the ingestion lands them; the rows returned
+    are the payloads as handed to the writer, one per envelope.
+    """
     st = _replay_status(spark, base)
     kept = st.where((F.col("status") == "kept") & cr.tag_matches("schema_tag"))
+    files.write_bucketed_lines(kept, work_dir(spark, "replay-landing"), order="arrival_seq")
     return kept.select("bucket_path", F.col("data_json").alias("line"))
 
 
