@@ -16,15 +16,21 @@ the function's contract requires; all other work stays in Spark.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import window_end, window_start
 
+# Functions of this module run inside Python workers; ship them with the task
+# so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Hook = Callable[[tuple, pd.DataFrame], "pd.DataFrame | Iterable[tuple]"]
 
 

@@ -13,11 +13,17 @@ stored mapping or None, and ``put(key, mapping)``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 
+# Functions of this module run inside Python workers; ship them with the task
+# so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class KeyValueClient(Protocol):
     def get(self, key: str) -> dict | None: ...
