@@ -55,6 +55,8 @@ def prior_max(df: DataFrame, order: list[str], value: str, out: str = "prior_max
     checkpointed once to pin the block assignment.
     """
     blocks = blocks or default_blocks(df)
+    if not unique_order:
+        return _prior_max_of_peers(df, order, value, out, blocks, include_current)
     ranged = (df.repartitionByRange(blocks, *order)
                 .withColumn("_blk", F.spark_partition_id())
                 .checkpoint(eager=True))
@@ -62,13 +64,6 @@ def prior_max(df: DataFrame, order: list[str], value: str, out: str = "prior_max
     in_block = Window.partitionBy("_blk").orderBy(*order)
     local = F.max(value).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
     scanned = ranged.withColumn("_local", local)
-    if not unique_order:
-        # The first peer in any order sees exactly the strictly earlier keys,
-        # and the running maximum never decreases, so take the peers' minimum.
-        # A null (nothing earlier in the block) sorts first in the struct.
-        peers = Window.partitionBy("_blk", *order)
-        first = F.min(F.struct(F.col("_local").isNotNull().alias("known"), F.col("_local").alias("v")))
-        scanned = scanned.withColumn("_local", first.over(peers)["v"])
 
     block_max = ranged.groupBy("_blk").agg(F.max(value).alias("_bmax"))
     before = F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
@@ -81,6 +76,27 @@ def prior_max(df: DataFrame, order: list[str], value: str, out: str = "prior_max
     return result.withColumn(out, m).drop("_blk", "_local", "_before")
 
 
+def _prior_max_of_peers(df: DataFrame, order: list[str], value: str, out: str,
+                        blocks: int, include_current: bool) -> DataFrame:
+    """``prior_max`` when rows may tie on ``order``: peers see only strictly smaller keys.
+
+    Rows are first reduced to one row per key (a map-side combined
+    aggregate, so a key holding a large share of the rows costs one row
+    per task), the scan runs over the distinct keys, and the result is
+    joined back on the key. The join side of a hot key is a single row, so
+    adaptive skew handling can split the hot key's rows across tasks.
+    """
+    keys = [f"_o{i}" for i in range(len(order))]
+    per_key = df.groupBy(*[F.col(c).alias(k) for c, k in zip(order, keys)]).agg(
+        F.max(value).alias("_kmax"))
+    scanned = prior_max(per_key, keys, "_kmax", "_kprior", blocks=blocks).drop("_kmax")
+    same_key = [df[c].eqNullSafe(scanned[k]) for c, k in zip(order, keys)]
+    m = F.col("_kprior")
+    if include_current:
+        m = F.greatest(m, df[value])
+    return df.join(scanned, same_key, "left").withColumn(out, m).drop(*keys, "_kprior")
+
+
 def window_end_ms(t_ms: str | Column, size: str | int) -> Column:
     size_ms = duration_ms(size)
     t = to_col(t_ms)

@@ -58,6 +58,20 @@ def test_prior_max_equals_brute_force(spark, blocks, seed):
     assert got == _brute_prior_max(rows)
 
 
+def test_prior_max_with_a_hot_key_and_include_current(spark):
+    rnd = random.Random(11)
+    # One key holds a third of the rows; others repeat a little.
+    rows = [(30, rnd.randrange(-500, 500)) for _ in range(200)]
+    rows += [(rnd.randrange(60), rnd.choice([None, rnd.randrange(-1000, 1000)])) for _ in range(400)]
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "i long, k long, v long")
+    got = {r.i: r.m for r in lt.prior_max(df, ["k"], "v", "m", blocks=5, unique_order=False,
+                                          include_current=True).collect()}
+    prior = _brute_prior_max(rows)
+    want = {i: max([x for x in (prior[i], v) if x is not None], default=None)
+            for i, (_, v) in enumerate(rows)}
+    assert got == want
+
+
 def test_prior_max_with_unique_multi_column_order(spark):
     rnd = random.Random(7)
     rows = [(rnd.randrange(5), rnd.randrange(1000), rnd.randrange(100000)) for _ in range(400)]
