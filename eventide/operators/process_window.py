@@ -46,7 +46,7 @@ def _group_breaks(keys: pd.Series, starts: pd.Series) -> list[int]:
 
 def _run_groups(fn: Hook, key: str, columns: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
+        pending: list[pd.DataFrame] = []  # pieces of the group still open
         out_rows: list = []
         out_frames: list[pd.DataFrame] = []
 
@@ -69,21 +69,36 @@ def _run_groups(fn: Hook, key: str, columns: list[str]) -> Callable[[Iterator[pd
                 yield pd.concat(frames, ignore_index=True)[columns]
 
         for batch in batches:
-            if carry is not None and len(carry):
-                batch = pd.concat([carry, batch], ignore_index=True)
             if not len(batch):
                 continue
             breaks = _group_breaks(batch[key], batch["window_start"])
+            if pending and _continues(pending[-1], batch, key):
+                # The open group goes on in this batch: keep its pieces and
+                # concatenate once when it ends, not once per batch.
+                end = breaks[1] if len(breaks) > 1 else len(batch)
+                pending.append(batch.iloc[:end])
+                if end == len(batch):
+                    continue
+                breaks = breaks[1:]
+            if pending:
+                call(pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0])
             for lo, hi in zip(breaks, breaks[1:]):
                 call(batch.iloc[lo:hi])
-            carry = batch.iloc[breaks[-1]:]
+            pending = [batch.iloc[breaks[-1]:]]
             yield from flush()
-        if carry is not None and len(carry):
-            call(carry)
+        if pending:
+            call(pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0])
         yield from flush()
     return run
 
 
+def _continues(before: pd.DataFrame, batch: pd.DataFrame, key: str) -> bool:
+    """Whether the first row of ``batch`` is in the group of the last row of ``before``."""
+    k1, k2 = before[key].iat[-1], batch[key].iat[0]
+    same_key = (pd.isna(k1) and pd.isna(k2)) or (not pd.isna(k1) and not pd.isna(k2) and k1 == k2)
+    return bool(same_key and before["window_start"].iat[-1] == batch["window_start"].iat[0])
+
+
 def process_window(df: DataFrame, key: str, time: str, size: str | int, fn: Hook,
                    schema: str | T.StructType, partitions: int | None = None) -> DataFrame:
     """Call ``fn((key, window_start, window_end), rows)`` once per key and window.

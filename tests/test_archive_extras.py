@@ -103,3 +103,25 @@ def test_process_window_sees_every_row_once(spark):
     total = out.agg(F.sum("rows")).first()[0]
     assert total == archive.archived_transactions(spark, base).where("transaction_time IS NOT NULL").count()
     assert out.count() == archive.account_report(spark, base).count()
+
+
+def test_process_window_groups_spanning_many_arrow_batches(spark):
+    from eventide.operators.process_window import WINDOW_SUMMARY_SCHEMA, process_window, window_summary
+    # One hot group of 50 rows, small groups around it, a null key; batches of 3 rows.
+    rows = [("hot", 1_000 + i, float(i)) for i in range(50)]
+    rows += [(f"a{i % 7}", 1_000 + 60_000 * (i % 4) + i, float(-i)) for i in range(40)]
+    rows += [(None, 2_000, 5.0), (None, 3_000, None)]
+    df = (spark.createDataFrame(rows, "account_id string, ms long, amount double")
+               .withColumn("transaction_time", F.timestamp_millis("ms")))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted((tuple(r) for r in process_window(
+            df, "account_id", "transaction_time", "1 minute", window_summary,
+            WINDOW_SUMMARY_SCHEMA, partitions=3).collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    start = F.timestamp_millis(F.col("ms") - F.col("ms") % 60_000)
+    want = sorted((tuple(r) for r in df.groupBy("account_id", start.alias("window_start")).agg(
+        (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
+        F.count("*").alias("rows"), F.min("amount"), F.max("amount")).collect()), key=repr)
+    assert got == want
