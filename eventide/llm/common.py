@@ -27,9 +27,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A-Z only. All-ASCII texts take the faster built-in."""
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    """Lower-case A-Z and nothing else."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -2,33 +2,45 @@
 
 Every run of ten words of a benchmark item is a window; an item of fewer words
 is one window. The windows, a small table of known size, are broadcast as a
-hash set. Each document position is looked up once; the join compares whole
-windows, so a hit is never a mere hash collision.
+hash set.
+
+A first pass finds the documents worth a close look. Wherever a window of ``n``
+words stands in a text, it covers a whole block of ``(n + 1) // 2`` words that
+starts at a multiple of that length. So only every fifth run of a text is looked
+up among all runs of the windows. The second pass looks up every position of the
+texts found and compares whole windows, so a hit is never a hash collision.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import ascii_lower, broadcast_if_small, cut_lineage
+from eventide.llm.common import broadcast_if_small, cut_lineage
 from eventide.sources.tables import read_table
 
-#: A word: digits, a-z after lower-casing, and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words. Words are of digits, letters and everything outside ASCII.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+WORD = BETWEEN.replace("[", "[^", 1)
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 WINDOW = 10
 #: Windows that are broadcast at most (about 100 bytes each); more are shuffled.
 MAX_BROADCAST = 1_000_000
 
 
 def _words(text: Column) -> Column:
-    return F.coalesce(F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0)), F.array())
+    # One blank for each separator, then a split by a plain blank: no regular
+    # expression runs over the text, which takes several times as long.
+    text = F.translate(text, SEPARATORS + string.ascii_uppercase, " " * len(SEPARATORS) + string.ascii_lowercase)
+    return F.coalesce(F.array_remove(F.split(text, " "), ""), F.array())
 
 
-def _runs(words: Column, count: Column) -> Column:
-    """The up to ten words from each of the first ``count`` positions, blank-separated."""
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(
-        F.slice(words, i, WINDOW), " "))).otherwise(F.array())
+def _runs(words: Column, count: Column, length: int = WINDOW, step: int = 1) -> Column:
+    """Up to ``length`` words from each ``step``-th of the first ``count`` positions, blank-separated."""
+    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count, F.lit(step)), lambda i: F.array_join(
+        F.slice(words, i, length), " "))).otherwise(F.array())
 
 
 def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -41,6 +53,21 @@ def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col:
             .groupBy("run", "length").agg(F.collect_set("item").alias("items")))
 
 
+def _suspects(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Hashes of the texts (column ``text``) that share a block of words with a window."""
+    block = F.floor((F.col("length") + 1) / 2).cast("int")
+    lengths = [r[0] for r in windows.select(block).distinct().collect()]  # ten at most
+    words = F.split("run", " ")
+    known = cut_lineage(windows.select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.size(words) - block + 1),
+        lambda i: F.array_join(F.slice(words, i, block), " "))).alias("block")).distinct())
+    words = texts.select(F.xxhash64("text").alias("suspect"), _words(F.col("text")).alias("words"))
+    blocks = F.concat(F.array(), *[_runs(F.col("words"), F.size("words"), n, n) for n in lengths])
+    return (words.select("suspect", F.explode(blocks).alias("block"))
+            .join(broadcast_if_small(known, MAX_BROADCAST), "block", "left_semi")
+            .select("suspect").distinct())
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document row: the id, n_words, items and spans.
@@ -57,10 +84,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         F.substring_index("run", " ", 1).alias("first"), F.concat("run", F.lit(" ")).alias("short_run"),
         F.col("length").alias("short_length"), F.col("items").alias("short_items"))
 
-    words = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                        _words(F.col(text_col)).alias("words"))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    suspects = broadcast_if_small(cut_lineage(_suspects(docs, windows)), MAX_BROADCAST)
+    rows = docs.withColumn("row", F.monotonically_increasing_id())
+    words = rows.join(suspects, F.xxhash64("text") == F.col("suspect"), "left").select(
+        "row", "id", "suspect", _words(F.col("text")).alias("words"))
     runs = words.select("row", "id", F.size("words").cast("long").alias("n_words"),
-                        F.posexplode_outer(_runs(F.col("words"), F.size("words"))).alias("pos", "run"))
+                        F.posexplode_outer(_runs(
+                            F.col("words"), F.when(F.col("suspect").isNotNull(), F.size("words")))).alias("pos", "run"))
     found = runs.join(broadcast_if_small(full, MAX_BROADCAST), "run", "left").join(
         broadcast_if_small(short, MAX_BROADCAST),
         (F.substring_index("run", " ", 1) == F.col("first"))
@@ -105,14 +136,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     if not spans_only:
         return keyed.join(found, "_digest", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
     text = F.col(text_col)
-    # Pieces of a text: each word with the separators before it, then what follows the last word.
-    other = WORD.replace("[^", "[")[:-1]
-    lower = WORD.replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")
-    other = lower.replace("[^", "[")[:-1]
-    pieces = F.regexp_extract_all(text, F.lit(f"{other}*{lower}"), F.lit(0))
+    # Cut where a separator follows a word: each piece is a word with the separators before it.
+    pieces = F.split(text, f"(?<={WORD})(?={BETWEEN})")
     kept = F.filter(pieces, lambda _, i: ~F.exists("_spans", lambda s: (i >= s["start"]) & (i < s["end"])))
-    tail = F.regexp_extract(text, f"{other}*$", 0)
-    cleaned = F.when(F.col("_spans").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), tail))
+    cleaned = F.when(F.col("_spans").isNull(), text).otherwise(F.array_join(kept, ""))
     joined = keyed.join(found, "_digest", "left")
     return joined.select(*[cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
 
