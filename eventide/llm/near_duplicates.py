@@ -189,6 +189,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         component_id.eqNullSafe(F.col("id")).alias("kept"))
 
 
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with the smallest id of each group of near-duplicates, and of repeated rows one.
+
+    Documents without words are all kept, and so are those without an id.
+    """
+    kept = near_duplicate_groups(docs, id_col, text_col, words, percent).where("kept").select(id_col).distinct()
+    named = docs.where(F.col(id_col).isNotNull()).join(cut_lineage(kept), id_col, "left_semi")
+    return named.dropDuplicates([id_col]).select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents", ["doc_id", "text"]),

@@ -21,7 +21,7 @@ KINDS = {
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": r"(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
-    "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
+    "card": r"(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
 }
 #: No match starts inside a word or number.
 PATTERN = r"(?<![\w.%+-])(?:" + "|".join(KINDS.values()) + ")"
