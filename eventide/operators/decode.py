@@ -54,7 +54,9 @@ def parse_table_time(text: Column) -> Column:
 
 def parse_epoch_ms(text: Column) -> Column:
     """Epoch-ms text (integer, or a fraction truncated toward zero) as TIMESTAMP; else null."""
-    ms = text.try_cast("decimal(38,6)").try_cast("bigint")
+    # Digits past the 18th place would be rounded, not cut.
+    short = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1")
+    ms = short.try_cast("decimal(38,18)").try_cast("bigint")
     ok = text.rlike(NUMBER_PATTERN) & ms.between(-_MAX_MS, _MAX_MS)
     return F.when(ok, F.timestamp_millis(ms))
 
@@ -64,6 +66,18 @@ def parse_amount(text: Column) -> Column:
     return F.when(F.trim(text).rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing after it.
+
+    The JSON functions stop at the end of the first value. So the text is read
+    as the first element of a list that ends with the text's own digest: only
+    if the text is exactly one value does the list have these two elements.
+    """
+    mark = F.md5(text)
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>")
+    return F.coalesce((F.size(read) == 2) & (F.try_element_at(read, F.lit(2)) == mark), F.lit(False))
+
+
 def decode_transactions(df: DataFrame, value: str = "msg_value",
                         keep: list[str] | None = None) -> DataFrame:
     """Decode message values into ``account_id, transaction_time, amount, error``.
@@ -74,7 +88,7 @@ def decode_transactions(df: DataFrame, value: str = "msg_value",
     if keep is None:
         keep = [c for c in df.columns if c != value]
     text = message_text(F.col(value))
-    keys = F.json_object_keys(text)
+    keys = F.when(is_one_object(text), F.json_object_keys(text))
     fields = F.from_json(text, _EXTRACT_SCHEMA)
     staged = df.select(*keep, keys.alias("_keys"), fields.alias("_f"))
 

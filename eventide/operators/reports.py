@@ -24,33 +24,18 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_minute, to_col, window_end, window_start
 
-# Amounts at or above this size cannot hold cents in a double; they are summed as doubles.
-_HUGE_AMOUNT = 9e12
-
-
 def money_sum(amount: str | Column) -> Column:
-    """Exact sum of a DOUBLE amount column, returned as DOUBLE (null when none).
-
-    Amounts are summed in long integers, not decimals, which keeps the
-    aggregation buffer fixed-width (about twice as fast as a decimal sum):
-    an amount that is a whole number of cents adds its cents, any other adds
-    its millionths. Each group combines the two sums once, as an exact
-    decimal, then rounds to double, so totals never depend on partitioning or
-    row order. Amounts beyond 9e12 (where a double has no cents) add as doubles.
+    """Sum of a DOUBLE amount column, returned as DOUBLE (null when none).
+
+    Amounts are added as decimals with ten places, so totals never depend on
+    partitioning or row order. A group with an amount, or a sum, that such a
+    decimal cannot hold is added in doubles instead.
     """
     a = to_col(amount)
-    x = a * F.lit(100)
-    cents = F.round(x)
-    whole = F.abs(x - cents) <= F.lit(1e-6)
-    small = F.abs(a) < F.lit(_HUGE_AMOUNT)
-    cent_sum = F.sum(F.when(whole, cents.cast("bigint")))
-    micro_sum = F.sum(F.when(~whole & small, F.round(a * F.lit(1_000_000)).cast("bigint")))
-    huge_sum = F.sum(F.when(~whole & ~small, a))
-    exact = (F.coalesce(cent_sum, F.lit(0)).cast("decimal(38,0)") * F.lit(10_000)
-             + F.coalesce(micro_sum, F.lit(0)).cast("decimal(38,0)"))
-    total = (exact / F.lit(1_000_000).cast("decimal(7,0)")).cast("double") \
-        + F.coalesce(huge_sum, F.lit(0.0))
-    return F.when(F.count(a) > 0, total)
+    exact = a.try_cast("decimal(28,10)")
+    held = F.coalesce(F.abs(exact.cast("double") - a) <= F.abs(a) * F.lit(1e-9), F.lit(False))
+    whole = F.when(F.bool_and(F.when(a.isNotNull(), held)), F.try_sum(exact).cast("double"))
+    return F.coalesce(whole, F.sum(a))
 
 
 def _windowed(df: DataFrame, account: str, time: str, size: str | int) -> DataFrame:

@@ -74,17 +74,23 @@ def heartbeat_window_flush(spark: SparkSession, base: str, interval: str = "10 s
                        "window_start", "arrival_seq", F.col("value").alias("line"), "released_by")
 
 
+#: Event times trail arrival by hours, so backfills wait a day: then their result
+#: doesn't depend on how the input is cut into batches.
+BACKFILL_DELAY = "1 day"
+
+
 def _decoded_topic(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Decode the landed topic once into a log below ``root``; the log as a stream."""
     topic = jobs.table_stream(spark, base, "txn_messages")
-    decoded, _ = jobs.decoded_topic_stream(topic, f"{root}/quarantine", f"{root}/quarantine-checkpoint")
-    return decoded
+    jobs.decoded_log_job(topic, f"{root}/log", f"{root}/quarantine", f"{root}/log-checkpoint")
+    return jobs.log_stream(spark, f"{root}/log")
 
 
 def minute_report_to_table(spark: SparkSession, base: str) -> DataFrame:
     """The report job end to end: topic stream, decode, quarantine, minute report, upsert."""
     root = work_dir(spark, "report-job")
     decoded = _decoded_topic(spark, base, root)
-    jobs.minute_report_job(decoded, f"{root}/changelog", f"{root}/checkpoint")
+    jobs.minute_report_job(decoded, f"{root}/changelog", f"{root}/checkpoint", delay=BACKFILL_DELAY)
     new = latest_per_key(read_changelog(spark, f"{root}/changelog"), REPORT_KEYS)
     return upsert(read_table(spark, base, "account_aggregation"), new, REPORT_KEYS)
 
@@ -102,7 +108,7 @@ def archive_and_activity_fan_out(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "fan-out")
     decoded = _decoded_topic(spark, base, root)
     jobs.fan_out_jobs(decoded, f"{root}/archive", f"{root}/activity",
-                      (f"{root}/archive-checkpoint", f"{root}/activity-checkpoint"))
+                      (f"{root}/archive-checkpoint", f"{root}/activity-checkpoint"), delay=BACKFILL_DELAY)
     log = read_changelog(spark, f"{root}/activity")
     return latest_per_key(log, ["account_id", "window_start"]).select(
         "account_id", "window_start", "window_end")
@@ -150,7 +156,7 @@ def account_activity_windows_stream(spark: SparkSession, base: str) -> DataFrame
     """
     root = work_dir(spark, "activity-job")
     decoded = _decoded_topic(spark, base, root)
-    counts = jobs.activity_stream(decoded)
+    counts = jobs.activity_stream(decoded, delay=BACKFILL_DELAY)
     jobs.run_until_done(counts.writeStream.outputMode("update")
                         .foreachBatch(changelog_writer(f"{root}/changelog"))
                         .option("checkpointLocation", f"{root}/checkpoint"))

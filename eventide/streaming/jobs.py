@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventide.functions.time import duration_ms, spark_interval
+from eventide.functions.time import duration_ms, spark_interval, window_start_ms
 from eventide.operators import crawl as cr
 from eventide.operators.decode import decode_transactions
 from eventide.operators.reports import money_sum
@@ -88,8 +88,6 @@ def report_stream(txns: DataFrame, size: str | int = "1 minute", delay: str | in
     """Per-account window statistics of a transaction stream (count, sum, average)."""
     wm = bounded_watermark(txns.where(F.col("transaction_time").isNotNull()),
                            "transaction_time", delay, lateness)
-    if set(IDENTITY) <= set(txns.columns):
-        wm = drop_redeliveries(wm)
     agg = (wm.groupBy("account_id", F.window("transaction_time", spark_interval(size)).alias("w"))
              .agg(F.count("amount").alias("total_number"), money_sum("amount").alias("total_amount")))
     cols = [F.col("account_id"), F.col("w.start").alias("window_time")]
@@ -100,37 +98,65 @@ def report_stream(txns: DataFrame, size: str | int = "1 minute", delay: str | in
 
 
 IDENTITY = ["topic", "topic_partition", "msg_offset"]
+_MESSAGE = "topic STRING, topic_partition INT, msg_offset BIGINT, broker_time TIMESTAMP"
+LOG_SCHEMA = _MESSAGE + ", account_id STRING, transaction_time TIMESTAMP, amount DOUBLE"
+QUARANTINE_SCHEMA = _MESSAGE + ", value_text STRING, error STRING"
+VALUES_SCHEMA = _MESSAGE + ", value_text STRING"
 
 
-def decoded_topic_stream(messages: DataFrame, quarantine: str | None = None,
-                         quarantine_checkpoint: str | None = None) -> tuple[DataFrame, StreamingQuery | None]:
-    """Decode a topic stream; undecodable messages go to their own folder when asked.
+def append_new_messages(rows: DataFrame, path: str, schema: str) -> None:
+    """Append each message that the Parquet folder ``path`` doesn't hold yet, once.
 
-    Returns the decoded rows (identity, arrival time and the three columns)
-    and the quarantine query. Repeated deliveries are removed by each job
-    with :func:`drop_redeliveries` after it sets its event-time watermark
-    (a query has one watermark).
+    Copies of a message share their ``broker_time``, so only the folder's rows
+    of the same time range are read (row groups outside it are skipped). A
+    micro-batch that is replayed after a failure finds its own rows and adds
+    only what is missing.
     """
-    keep = [*IDENTITY, "broker_time", "msg_value"]
-    typed = decode_transactions(messages.select(*keep), keep=keep)
-    q = None
-    if quarantine:
-        bad = (typed.where(F.col("error").isNotNull())
-                    .withWatermark("broker_time", "1 hour").dropDuplicatesWithinWatermark(IDENTITY)
-                    .select("topic_partition", "msg_offset", "broker_time",
-                            F.col("msg_value").cast("string").alias("value_text"), "error"))
-        q = run_until_done(bad.writeStream.format("parquet").option("path", quarantine)
-                           .option("checkpointLocation", quarantine_checkpoint))
-    return typed.where(F.col("error").isNull()).drop("msg_value", "error"), q
-
-
-def drop_redeliveries(watermarked: DataFrame) -> DataFrame:
-    """Keep one copy per message identity; state lasts as long as the query's watermark.
-
-    Copies share their event time, so a copy that arrives after its state is
-    gone is behind the watermark and late for every window anyway.
+    low, high = rows.agg(F.min("broker_time"), F.max("broker_time")).first()
+    if low is None:
+        return
+    held = (rows.sparkSession.read.schema(schema).parquet(path)
+            .where(F.col("broker_time").between(low, high)).select(*IDENTITY, "broker_time"))
+    (rows.dropDuplicates(IDENTITY).join(held, [*IDENTITY, "broker_time"], "left_anti")
+     .select(*[part.split()[0] for part in schema.split(", ")])
+     .write.mode("append").parquet(path))
+
+
+def _started(writer: DataStreamWriter, once: bool, interval: str) -> StreamingQuery:
+    return run_until_done(writer) if once else writer.trigger(processingTime=interval).start()
+
+
+def _create(spark: SparkSession, path: str, schema: str) -> None:
+    """Give a folder its schema, so that it can be read before the first row."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
+def decoded_log_job(messages: DataFrame, log: str, quarantine: str, checkpoint: str,
+                    once: bool = True, interval: str = "5 seconds") -> StreamingQuery:
+    """Decode a topic once into a log of transactions that feeds every other job.
+
+    Each message is logged once, however often and late it was delivered:
+    copies are found by identity, not by a watermark, so no partition can lag
+    too far. Undecodable messages go to ``quarantine`` in the same pass.
     """
-    return watermarked.dropDuplicatesWithinWatermark(IDENTITY)
+    keep = [*IDENTITY, "broker_time", "msg_value"]
+    _create(messages.sparkSession, log, LOG_SCHEMA)
+    _create(messages.sparkSession, quarantine, QUARANTINE_SCHEMA)
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        typed = decode_transactions(batch.select(*keep), keep=keep).persist()
+        append_new_messages(typed.where("error IS NULL"), log, LOG_SCHEMA)
+        bad = typed.where("error IS NOT NULL").withColumn("value_text", F.col("msg_value").cast("string"))
+        append_new_messages(bad, quarantine, QUARANTINE_SCHEMA)
+        typed.unpersist()
+
+    return _started(messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+                    once, interval)
+
+
+def log_stream(spark: SparkSession, log: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Transactions of a decoded log as a stream, each message once."""
+    return folder_stream(spark, log, LOG_SCHEMA, max_files_per_trigger)
 
 
 def minute_report_job(txns: DataFrame, changelog: str, checkpoint: str,
@@ -157,8 +183,6 @@ def activity_stream(txns: DataFrame, size: str | int = "10 seconds", delay: str
     """Per-account window row counts and totals, revised by late rows until lateness ends."""
     wm = bounded_watermark(txns.where(F.col("account_id").isNotNull()), "transaction_time",
                            delay, lateness)
-    if set(IDENTITY) <= set(txns.columns):
-        wm = drop_redeliveries(wm)
     return (wm.groupBy("account_id", F.window("transaction_time", spark_interval(size)).alias("w"))
               .agg(F.count(F.lit(1)).alias("total_number"), money_sum("amount").alias("total_amount"))
               .select("account_id", F.col("w.start").alias("window_start"),
@@ -206,8 +230,7 @@ def archive_job(decoded: DataFrame, out: str, checkpoint: str, once: bool = True
     micro-batch writes ``files_per_folder`` files per minute folder instead of
     one per task and folder, and a hot minute is still split across tasks.
     """
-    once_each = drop_redeliveries(decoded.withWatermark("broker_time", "1 hour"))
-    rows = archive_rows(once_each.withColumn(
+    rows = archive_rows(decoded.withColumn(
         "_salt", F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.lit(files_per_folder))))
     rows = rows.repartition("dt", "hr", "mi", "_salt").drop("_salt")
     writer = (rows.writeStream.format("parquet").partitionBy("dt", "hr", "mi")
@@ -217,11 +240,11 @@ def archive_job(decoded: DataFrame, out: str, checkpoint: str, once: bool = True
     return writer.trigger(processingTime="1 minute").start()
 
 
-def fan_out_jobs(decoded: DataFrame, archive_out: str, activity_log: str,
-                 checkpoints: tuple[str, str]) -> tuple[StreamingQuery, StreamingQuery]:
-    """One decoded stream, two queries with a checkpoint each: archive and activity."""
+def fan_out_jobs(decoded: DataFrame, archive_out: str, activity_log: str, checkpoints: tuple[str, str],
+                 delay: str | int = "5 seconds") -> tuple[StreamingQuery, StreamingQuery]:
+    """One decoded log, two queries with a checkpoint each: archive and activity."""
     q1 = archive_job(decoded, archive_out, checkpoints[0])
-    act = activity_stream(decoded).select("account_id", "window_start", "window_end")
+    act = activity_stream(decoded, delay=delay).select("account_id", "window_start", "window_end")
     q2 = run_until_done(act.writeStream.outputMode("update")
                         .foreachBatch(changelog_writer(activity_log))
                         .option("checkpointLocation", checkpoints[1]))
@@ -312,22 +335,25 @@ def delimited_sums_stream(lines: DataFrame, size: str | int = "2 minutes") -> tu
     parsed = parse_delimited(lines)
     bad = parsed.where(F.col("error").isNotNull()).select("line_no", "line_text", "error")
     # A streaming watermark starts at the epoch, so times before 1970 would
-    # count as late. Watermark a copy shifted forward by whole days (a whole
-    # number of windows, so alignment is unchanged) and shift the start back.
-    shift = EPOCH_SHIFT_MS - EPOCH_SHIFT_MS % duration_ms(size)
-    ok = parsed.where(F.col("error").isNull()).withColumn(
-        "event_ts", F.timestamp_millis(F.col("event_ms") + F.lit(shift)))
+    # count as late. Only the watermark sees a copy that is shifted forward and
+    # kept within the timestamp range; sums are grouped by the true window.
+    clock = F.greatest(F.least(F.col("event_ms"), F.lit(MAX_MS - EPOCH_SHIFT_MS)), F.lit(-EPOCH_SHIFT_MS))
+    start_ms = window_start_ms(F.greatest(F.least("event_ms", F.lit(MAX_MS)), F.lit(-MAX_MS)), size)
+    ok = parsed.where(F.col("error").isNull()).select(
+        "*", F.timestamp_millis(clock + F.lit(EPOCH_SHIFT_MS)).alias("event_ts"),
+        F.when(F.col("event_ms").between(-MAX_MS, MAX_MS), F.timestamp_millis(start_ms)).alias("window_start"))
     sums = (ascending_watermark(ok, "event_ts")
-            .groupBy("record", F.window("event_ts", spark_interval(size)).alias("w"))
+            .groupBy("record", "window_start", F.window("event_ts", spark_interval(size)).alias("w"))
             .agg(F.sum("event_ms").alias("total"))
-            .select("record",
-                    F.timestamp_micros(F.unix_micros("w.start") - F.lit(shift * 1000)).alias("window_start"),
-                    "total", format_result("record", "total").alias("result")))
+            .select("record", "window_start", "total", format_result("record", "total").alias("result")))
     return sums, bad
 
 
-# 200,000 days: moves any time after the year 1422 past the epoch.
+# The watermark tells times from the year 1422 on apart; earlier ones share its first instant.
 EPOCH_SHIFT_MS = 200_000 * 86_400_000
+# Times beyond this (a year short of the last timestamp, so that windows have an
+# end) have no window; their sums have a null window start.
+MAX_MS = (2 ** 63 - 1) // 1000 - 366 * 86_400_000
 
 
 def delimited_sums_job(lines: DataFrame, changelog: str, quarantine: str, checkpoint: str,
@@ -342,17 +368,17 @@ def delimited_sums_job(lines: DataFrame, changelog: str, quarantine: str, checkp
 
 # ---------------------------------------------------------------- topic read
 
-def topic_read_job(topic: DataFrame, out: str, checkpoint: str,
-                   dedupe_within: str = "1 hour") -> StreamingQuery:
+def topic_read_job(topic: DataFrame, out: str, checkpoint: str, once: bool = True,
+                   interval: str = "5 seconds") -> StreamingQuery:
     """Read a topic from its earliest offsets as text values into Parquet, once per message.
 
     Consumed offsets (or files) live in the checkpoint, so a restart resumes
-    after the last committed batch. Redeliveries share their arrival time and
-    are dropped within ``dedupe_within`` of it.
+    after the last committed batch.
     """
-    values = (topic.select(*IDENTITY, "broker_time",
-                           F.col("msg_value").cast("string").alias("value_text"))
-                   .withWatermark("broker_time", dedupe_within)
-                   .dropDuplicatesWithinWatermark(IDENTITY))
-    return run_until_done(values.writeStream.format("parquet").option("path", out)
-                          .option("checkpointLocation", checkpoint))
+    _create(topic.sparkSession, out, VALUES_SCHEMA)
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        append_new_messages(batch.select(*IDENTITY, "broker_time", F.col("msg_value").cast("string").alias("value_text")),
+                            out, VALUES_SCHEMA)
+
+    return _started(topic.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once, interval)

@@ -189,3 +189,20 @@ def test_money_sum_is_exact_and_order_free(spark):
     assert got["k"] == pytest.approx(want, rel=1e-15)
     again = df.repartition(3, "amount").groupBy("k").agg(reports.money_sum("amount").alias("s"))
     assert {r.k: r.s for r in again.collect()} == got
+
+
+@pytest.mark.parametrize("amounts, total", [
+    ([1e17], 1e17), ([4e16] * 3, 1.2e17), ([4e-7] * 10, 4e-6), ([0.1, 0.2, None], 0.3), ([None], None), ([1e30, 1.0], 1e30)])
+def test_money_sum_has_one_rule_for_all_sizes(spark, amounts, total):
+    from eventide.operators.reports import money_sum
+    rows = spark.createDataFrame([(a,) for a in amounts], "a DOUBLE")
+    assert rows.agg(money_sum("a")).first()[0] == total
+
+
+def test_text_after_the_object_is_malformed(spark):
+    from eventide.operators.decode import decode_transactions
+    one = '{"accountId": "a", "transactionTime": 1, "amount": 1}'
+    texts = [one, f" {one}\n", one + " junk", one + one, f"{one},{one}", one + "]", "[1]", ""]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i INT, msg_value BINARY")
+    found = {r.i: r.error for r in decode_transactions(rows).collect()}
+    assert found == {0: None, 1: None} | dict.fromkeys(range(2, 8), "malformed")

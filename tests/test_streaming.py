@@ -1,5 +1,6 @@
 """Scripted micro-batches through the streaming jobs: one file per batch."""
 
+import datetime as dt
 import os
 import time
 
@@ -155,3 +156,37 @@ def test_key_value_writes_converge_to_newest_window(spark):
     put_newest(store, [older, newer], "account_id", "window_start")
     assert store.data == {"account:a": {"window_start": "2024-01-01T00:00:20",
                                         "total_number": 2, "total_amount": 3.0}}
+
+
+def _message(offset, seconds, partition=0, arrival=None):
+    """A transaction message made up for the test; times are seconds after the epoch."""
+    value = f'{{"accountId": "a", "transactionTime": {seconds * 1000}, "amount": 1}}'
+    return ("t", partition, offset, dt.datetime.fromtimestamp(arrival or seconds, dt.timezone.utc), value.encode())
+
+
+def test_decoded_log_keeps_each_message_once_however_late(spark, scratch):
+    schema = "topic STRING, topic_partition INT, msg_offset BIGINT, broker_time TIMESTAMP, msg_value BINARY"
+    landing, log, bad = f"{scratch}/topic", f"{scratch}/log", f"{scratch}/bad"
+    late = _message(9, 5, partition=1)  # two hours behind the others
+    malformed = (*_message(7, 80)[:4], b'{"accountId": "a"} junk')
+    for batch in ([_message(0, 7268)], [_message(1, 7269), malformed], [_message(2, 7261), _message(1, 7269)],
+                  [late, _message(3, 7290), malformed]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(landing)
+        jobs.decoded_log_job(jobs.folder_stream(spark, landing, schema), log, bad, f"{scratch}/checkpoint")
+    assert sorted(r.msg_offset for r in spark.read.parquet(log).collect()) == [0, 1, 2, 3, 9]
+    assert [r.msg_offset for r in spark.read.parquet(bad).collect()] == [7]
+
+    # Rows of a window that is still open count, although they are behind the newest event.
+    jobs.minute_report_job(jobs.log_stream(spark, log, 1), f"{scratch}/report", f"{scratch}/report-checkpoint",
+                           delay="1 day")
+    report = latest_per_key(read_changelog(spark, f"{scratch}/report"), ["account_id", "window_time"])
+    assert sorted(r.total_number for r in report.collect()) == [1, 4]
+
+
+def test_text_job_keeps_very_old_and_unplaceable_lines(spark, scratch):
+    lines = [(0, "x,-20000000000000"), (1, "x,1704067200000"), (2, "y,9000000000000000000")]
+    spark.createDataFrame(lines, "line_no BIGINT, line_text STRING").write.parquet(f"{scratch}/lines")
+    stream = jobs.folder_stream(spark, f"{scratch}/lines", "line_no BIGINT, line_text STRING")
+    jobs.delimited_sums_job(stream, f"{scratch}/log", f"{scratch}/bad", f"{scratch}/checkpoint")
+    sums = {r.total: r.window_start is None for r in read_changelog(spark, f"{scratch}/log").collect()}
+    assert sums == {-20000000000000: False, 1704067200000: False, 9000000000000000000: True}
