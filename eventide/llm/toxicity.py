@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.llm.common import cut_lineage, ship_with_tasks
 from eventide.sources.tables import read_table
@@ -47,7 +48,7 @@ def fold(text: str | None) -> str:
     return f" {(text or '').lower().translate(_FOLD)} "
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _terms(texts: pd.Series) -> pd.Series:
     def terms(text: str | None) -> list[str]:
         words = set(fold(text).split())
