@@ -64,26 +64,22 @@ def crawl_path_partitions(spark: SparkSession, base: str) -> DataFrame:
                        F.col("data_json").alias("line"))
 
 
-def land_and_read(spark: SparkSession, rows: DataFrame, purpose: str,
-                  max_lines: int | None = None, order: str | None = None) -> DataFrame:
-    """Land ``bucket_path, data_json`` rows as line files and read the lines back."""
-    out = work_dir(spark, purpose)
-    files.write_bucketed_lines(rows, out, order=order, max_lines=max_lines)
-    return files.read_bucketed_lines(spark, out)
+def land(spark: SparkSession, rows: DataFrame, purpose: str, order: str) -> DataFrame:
+    """Land ``bucket_path, data_json`` rows as line files; the payloads as written, one row each."""
+    files.write_bucketed_lines(rows, work_dir(spark, purpose), order=order)
+    return rows.select("bucket_path", F.col("data_json").alias("line"))
 
 
 def crawl_result_ingestion(spark: SparkSession, base: str) -> DataFrame:
-    """Land kept payloads as lines under their bucket paths; the lines as read back."""
+    """Land kept payloads as lines under their bucket paths."""
     kept = cr.kept_envelopes(envelopes(spark, base))
-    return land_and_read(spark, kept, "crawl-ingestion", order="arrival_seq")
+    return land(spark, kept, "crawl-ingestion", order="arrival_seq")
 
 
 def rolled_crawl_files(spark: SparkSession, base: str, max_lines: int = 100_000) -> DataFrame:
-    """Land kept payloads in files of at most ``max_lines`` lines; one row per file."""
+    """Land kept payloads in files of at most ``max_lines`` payloads; one row per file."""
     kept = cr.kept_envelopes(envelopes(spark, base))
-    out = work_dir(spark, "rolled-files")
-    files.write_bucketed_lines(kept, out, order="arrival_seq", max_lines=max_lines)
-    return files.file_line_counts(spark, out)
+    return files.write_rolled_lines(kept, work_dir(spark, "rolled-files"), "arrival_seq", max_lines)
 
 
 def pages_to_envelopes(spark: SparkSession, base: str) -> DataFrame:
@@ -92,14 +88,15 @@ def pages_to_envelopes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pages_crawl_landing(spark: SparkSession, base: str) -> DataFrame:
-    """The ingestion over envelopes built from pages, keeping tag 'crawl.v1'; lines read back."""
+    """The ingestion over envelopes built from pages, keeping tag 'crawl.v1'."""
     env = pages_to_envelopes(spark, base)
     kept = env.where(cr.tag_matches("schema_tag", "crawl.v1"))
-    return land_and_read(spark, kept, "pages-landing", order="page_id")
+    return land(spark, kept, "pages-landing", order="page_id")
 
 
-def _replay_status(spark: SparkSession, base: str) -> DataFrame:
-    env = envelopes(spark, base)
+def _replay_status(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """arrival_seq, event_time and ``columns`` with each envelope's status; payloads aren't shuffled for it."""
+    env = envelopes(spark, base, ["arrival_seq", "event_time", *columns])
     return lt.classify(env, ["arrival_seq"], "event_time", WINDOW, DELAY, 0, offset=0,
                        kept_label="kept", late_label="dropped")
 
@@ -114,13 +111,12 @@ def crawl_late_envelopes(spark: SparkSession, base: str) -> DataFrame:
 def crawl_replay_landing(spark: SparkSession, base: str) -> DataFrame:
     """Lines the ingestion writes on an arrival-order replay: late envelopes are lost.
 
-    The kept lines are landed as the ingestion lands them; the rows returned
-    are the payloads as handed to the writer, one per envelope.
+    Payloads are joined back by arrival number, after the late ones are known.
     """
-    st = _replay_status(spark, base)
-    kept = st.where((F.col("status") == "kept") & cr.tag_matches("schema_tag"))
-    files.write_bucketed_lines(kept, work_dir(spark, "replay-landing"), order="arrival_seq")
-    return kept.select("bucket_path", F.col("data_json").alias("line"))
+    kept = _replay_status(spark, base, "schema_tag").where(
+        (F.col("status") == "kept") & cr.tag_matches("schema_tag")).select("arrival_seq")
+    payloads = envelopes(spark, base, ["arrival_seq", "bucket_path", "data_json"])
+    return land(spark, payloads.join(kept, "arrival_seq", "left_semi"), "replay-landing", order="arrival_seq")
 
 
 # DuckDB statements of the same results.
@@ -149,9 +145,7 @@ SELECT arrival_seq, split_part(bucket_path, '/', 1) AS ds, split_part(bucket_pat
 FROM crawl_envelopes WHERE {_KEPT}
 """
 CRAWL_RESULT_INGESTION_SQL = f"""
-SELECT bucket_path, unnest(list_slice(a, 1, len(a) - 1)) AS line
-FROM (SELECT bucket_path, regexp_split_to_array(coalesce(data_json, '') || chr(10), '\\r\\n|\\r|\\n') AS a
-      FROM crawl_envelopes WHERE {_KEPT})
+SELECT bucket_path, data_json AS line FROM crawl_envelopes WHERE {_KEPT}
 """
 _PAGES = """
 SELECT page_id,
@@ -164,7 +158,7 @@ FROM pages
 """
 PAGES_TO_ENVELOPES_SQL = _PAGES
 PAGES_CRAWL_LANDING_SQL = f"""
-SELECT bucket_path, coalesce(data_json, '') AS line FROM ({_PAGES}) WHERE schema_tag = 'crawl.v1'
+SELECT bucket_path, data_json AS line FROM ({_PAGES}) WHERE schema_tag = 'crawl.v1'
 """
 _REPLAY_CTE = """
 WITH arr AS (SELECT *, max(event_time) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
@@ -186,7 +180,7 @@ def late_envelopes_by_path(spark: SparkSession, base: str) -> DataFrame:
     Sizes the ingestion delay per spider: a path whose envelopes lag arrival
     shows a high dropped share at the 30 s delay.
     """
-    st = _replay_status(spark, base).where(cr.tag_matches("schema_tag"))
+    st = _replay_status(spark, base, "schema_tag", "bucket_path").where(cr.tag_matches("schema_tag"))
     return st.groupBy("bucket_path").agg(
         F.count(F.lit(1)).alias("envelopes"),
         F.count_if(F.col("status") == "dropped").alias("dropped"))

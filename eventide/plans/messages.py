@@ -7,12 +7,15 @@ new message at a new offset. Every query here counts messages by identity.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_ms, floor_hour
 from eventide.operators import decode as dec
 from eventide.operators import reports
+from eventide.sinks.kv import KeyValueClient, kv_writer
 from eventide.sources.tables import read_table
 from eventide.sources.topic import declared_table
 
@@ -103,11 +106,18 @@ def account_activity_windows(spark: SparkSession, base: str) -> DataFrame:
     return reports.window_reduce(txns, "10 seconds")
 
 
-def account_totals_to_kv(spark: SparkSession, base: str) -> DataFrame:
-    """Per account, the count and total of its newest ten-second window."""
+def account_totals_to_kv(spark: SparkSession, base: str,
+                         client_factory: Callable[[], KeyValueClient] | None = None) -> DataFrame:
+    """Per account, the count and total of its newest ten-second window.
+
+    With ``client_factory``, the rows are also written to its key-value store.
+    """
     txns = decoded_transactions(spark, base).where(F.col("account_id").isNotNull())
     windows = reports.window_reduce(txns, "10 seconds", with_end=False)
-    return newest_window_per_account(windows)
+    totals = newest_window_per_account(windows)
+    if client_factory:
+        kv_writer(client_factory)(totals, 0)
+    return totals
 
 
 def newest_window_per_account(windows: DataFrame) -> DataFrame:

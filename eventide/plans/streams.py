@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_ms
-from eventide.operators import crawl as cr
 from eventide.operators.upsert import upsert
 from eventide.session import work_dir
 from eventide.sinks import files
@@ -25,20 +24,23 @@ REPORT_KEYS = ["account_id", "window_time"]
 TICK_SCHEMA = "arrival_seq BIGINT, schema_tag STRING, event_time BIGINT, bucket_path STRING, data_json STRING"
 
 
-def land_crawl_stream(spark: SparkSession, envelopes: DataFrame, out: str, checkpoint: str,
-                      ticks_folder: str, tag: str = cr.EXPECTED_TAG) -> None:
-    """Run the ingestion job over ``envelopes`` and the ticks in ``ticks_folder``."""
-    ticks = jobs.folder_stream(spark, ticks_folder, TICK_SCHEMA)
-    jobs.ingestion_job(envelopes, out, checkpoint, ticks=ticks, tag=tag)
-
-
 def crawl_result_ingestion_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The ingestion as a stream: 30 s windows per path, heartbeat flush, text file sink."""
+    """The ingestion as a stream: 30 s windows per path, heartbeat flush, text file sink.
+
+    Returns the payloads as written, one row each, whatever line breaks they hold.
+    """
     root = work_dir(spark, "crawl-stream")
     env = jobs.table_stream(spark, base, "crawl_envelopes")
     jobs.flush_ticks(spark, read_table(spark, base, "crawl_envelopes", ["event_time"]), f"{root}/ticks")
-    land_crawl_stream(spark, env, f"{root}/out", f"{root}/checkpoint", f"{root}/ticks")
-    return files.read_bucketed_lines(spark, f"{root}/out")
+    jobs.ingestion_job(env, f"{root}/released", f"{root}/out", f"{root}/checkpoint",
+                       ticks=jobs.folder_stream(spark, f"{root}/ticks", TICK_SCHEMA))
+    return released_lines(spark, f"{root}/released")
+
+
+def released_lines(spark: SparkSession, released: str) -> DataFrame:
+    """Bucket path and payload of every row that the ingestion job has released."""
+    rows = spark.read.schema(jobs.RELEASED_SCHEMA).parquet(released)
+    return rows.select("bucket_path", F.col("data_json").alias("line"))
 
 
 def heartbeat_window_flush(spark: SparkSession, base: str, interval: str = "10 seconds") -> DataFrame:
@@ -70,8 +72,8 @@ def heartbeat_window_flush(spark: SparkSession, base: str, interval: str = "10 s
     jobs.tick_envelopes(tick_times).write.mode("append").parquet(f"{root}/ticks")
     run("heartbeat")
     rows = spark.read.parquet(f"{root}/rows")
-    return rows.select(cr.join_bucket_path(*[F.col(p) for p in cr.PATH_PARTS]).alias("bucket_path"),
-                       "window_start", "arrival_seq", F.col("value").alias("line"), "released_by")
+    return rows.select("bucket_path", "window_start", "arrival_seq", F.col("data_json").alias("line"),
+                       "released_by")
 
 
 #: Event times trail arrival by hours, so backfills wait a day: then their result
@@ -90,7 +92,7 @@ def minute_report_to_table(spark: SparkSession, base: str) -> DataFrame:
     """The report job end to end: topic stream, decode, quarantine, minute report, upsert."""
     root = work_dir(spark, "report-job")
     decoded = _decoded_topic(spark, base, root)
-    jobs.minute_report_job(decoded, f"{root}/changelog", f"{root}/checkpoint", delay=BACKFILL_DELAY)
+    jobs.minute_report_job(decoded, changelog_writer(f"{root}/changelog"), f"{root}/checkpoint", delay=BACKFILL_DELAY)
     new = latest_per_key(read_changelog(spark, f"{root}/changelog"), REPORT_KEYS)
     return upsert(read_table(spark, base, "account_aggregation"), new, REPORT_KEYS)
 
@@ -156,10 +158,7 @@ def account_activity_windows_stream(spark: SparkSession, base: str) -> DataFrame
     """
     root = work_dir(spark, "activity-job")
     decoded = _decoded_topic(spark, base, root)
-    counts = jobs.activity_stream(decoded, delay=BACKFILL_DELAY)
-    jobs.run_until_done(counts.writeStream.outputMode("update")
-                        .foreachBatch(changelog_writer(f"{root}/changelog"))
-                        .option("checkpointLocation", f"{root}/checkpoint"))
+    jobs.activity_job(decoded, changelog_writer(f"{root}/changelog"), f"{root}/checkpoint", delay=BACKFILL_DELAY)
     final = latest_per_key(read_changelog(spark, f"{root}/changelog"), ["account_id", "window_start"])
     return final.select("account_id", "window_start", "window_end", "total_number", "total_amount")
 

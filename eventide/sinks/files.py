@@ -8,8 +8,7 @@ file in the result) and lets readers prune by any path part.
 
 Before writing, rows are range-partitioned by (bucket path, arrival order):
 most buckets land in one task and so in few files, while a hot bucket is split
-evenly across tasks instead of piling into one. ``max_lines`` rolls a file
-once it holds that many lines.
+evenly across tasks instead of piling into one.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.crawl import PATH_PARTS, join_bucket_path, split_bucket_path
+from eventide.session import checkpoint_root
 
 LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType())] +
                             [T.StructField(p, T.StringType()) for p in PATH_PARTS])
@@ -28,7 +28,7 @@ LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType())] +
 
 def write_bucketed_lines(df: DataFrame, base: str, *, path: str = "bucket_path",
                          line: str = "data_json", order: str | None = None,
-                         max_lines: int | None = None, partitions: int | None = None,
+                         partitions: int | None = None,
                          mode: str = "append", suffix: str | None = ".csv") -> None:
     """Land each row's line verbatim under ``base`` in its bucket path's directory."""
     rows = df.select(*split_bucket_path(path), F.coalesce(F.col(line), F.lit("")).alias("value"),
@@ -36,10 +36,7 @@ def write_bucketed_lines(df: DataFrame, base: str, *, path: str = "bucket_path",
     spread = [*PATH_PARTS, *(["_order"] if order else [])]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     rows = rows.repartitionByRange(n, *spread).select("value", *PATH_PARTS)
-    writer = rows.write.mode(mode).partitionBy(*PATH_PARTS)
-    if max_lines:
-        writer = writer.option("maxRecordsPerFile", str(max_lines))
-    writer.text(base)
+    rows.write.mode(mode).partitionBy(*PATH_PARTS).text(base)
     if suffix:
         rename_part_files(df.sparkSession, base, ".txt", suffix)
 
@@ -88,25 +85,39 @@ def _rename_local(root: str, old: str, new: str) -> int:
     return renamed
 
 
-def read_bucketed_lines(spark: SparkSession, base: str, with_file: bool = False) -> DataFrame:
-    """Read landed lines back as ``bucket_path, line`` (and the file each came from).
+def read_bucketed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Read landed lines back as ``bucket_path, line``.
 
     Files are read line by line, so a payload holding a line break comes back
     as two lines, exactly as any line reader of these files sees it.
     """
     df = (spark.read.schema(LINES_SCHEMA).option("recursiveFileLookup", "false")
           .option("pathGlobFilter", "part-*").text(base))
-    cols = [join_bucket_path(*[F.col(p) for p in PATH_PARTS]).alias("bucket_path"),
-            F.col("value").alias("line")]
-    if with_file:
-        cols.append(F.input_file_name().alias("file_path"))
-    return df.select(*cols)
+    return df.select(join_bucket_path(*[F.col(p) for p in PATH_PARTS]).alias("bucket_path"),
+                     F.col("value").alias("line"))
 
 
-def file_line_counts(spark: SparkSession, base: str) -> DataFrame:
-    """One row per landed file: its bucket path, file path and number of lines."""
-    lines = read_bucketed_lines(spark, base, with_file=True)
-    return lines.groupBy("bucket_path", "file_path").agg(F.count(F.lit(1)).alias("lines"))
+def write_rolled_lines(df: DataFrame, base: str, order: str, max_lines: int) -> DataFrame:
+    """Land lines in files of at most ``max_lines`` payloads: bucket_path, file_path and lines per file.
+
+    ``df`` has the columns bucket_path, data_json and ``order``. Each file lies in
+    a ``roll=…`` folder of its bucket path. The rows are checkpointed once, so
+    that the counts are those of the rows written: a payload may hold line
+    breaks, so lines of a file can't tell its payloads.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = (df.select("bucket_path", order, F.coalesce("data_json", F.lit("")).alias("value"))
+            .repartitionByRange(ranges, "bucket_path", order)
+            .withColumn("roll", F.floor(F.monotonically_increasing_id() / max_lines)).checkpoint())
+    rows.select("value", *split_bucket_path("bucket_path"), "roll").write.partitionBy(*PATH_PARTS, "roll").text(base)
+    rename_part_files(spark, base, ".txt", ".csv")
+    landed = spark.read.schema(T.StructType([*LINES_SCHEMA.fields, T.StructField("roll", T.LongType())])).text(base)
+    landed = landed.select(join_bucket_path(*[F.col(p) for p in PATH_PARTS]).alias("bucket_path"), "roll",
+                           F.input_file_name().alias("file_path")).distinct()
+    counts = rows.groupBy("bucket_path", "roll").agg(F.count("*").alias("lines"))
+    return landed.join(counts, ["bucket_path", "roll"]).select("bucket_path", "file_path", "lines")
 
 
 def write_archive(df: DataFrame, base: str, mode: str = "append") -> None:

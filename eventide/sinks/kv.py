@@ -19,6 +19,7 @@ from typing import Protocol
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 # Functions of this module run inside Python workers; ship them with the task
 # so executors need no installed copy of this package.
@@ -52,8 +53,11 @@ def put_newest(client: KeyValueClient, rows: Iterable[Row], key: str, version: s
 
 def kv_writer(client_factory: Callable[[], KeyValueClient], key: str = "account_id",
               version: str = "window_start") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing every batch's rows, newest window wins."""
+    """A ``foreachBatch`` function writing each key's newest window.
+
+    A batch is first reduced to one row per key, so no two tasks write the same entry.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        newest_per_key = batch.dropDuplicates([key, version])
-        newest_per_key.foreachPartition(lambda rows: put_newest(client_factory(), rows, key, version))
+        newest = batch.groupBy(key).agg(F.max_by(F.struct(*batch.columns), version).alias("_row"))
+        newest.select("_row.*").foreachPartition(lambda rows: put_newest(client_factory(), rows, key, version))
     return write

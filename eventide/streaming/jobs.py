@@ -18,6 +18,7 @@ is emitted once, when the watermark passes its end.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,21 +160,20 @@ def log_stream(spark: SparkSession, log: str, max_files_per_trigger: int | None
     return folder_stream(spark, log, LOG_SCHEMA, max_files_per_trigger)
 
 
-def minute_report_job(txns: DataFrame, changelog: str, checkpoint: str,
+def minute_report_job(txns: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
                       delay: str | int = "5 seconds", once: bool = True,
                       interval: str = "5 seconds") -> StreamingQuery:
-    """Keep the minute report in an upsert changelog; update mode, restartable.
+    """Upsert the minute report through ``write``; update mode, restartable.
 
+    ``write`` takes a batch and its epoch: ``changelog_writer``,
+    ``jdbc_upsert_writer`` or a function of your own that can repeat an epoch.
     ``delay`` bounds both the tolerated disorder and the state kept: a
     window's state is dropped once the newest event time passes its end by
     ``delay``. Runs every ``interval`` when live.
     """
     report = report_stream(txns.where(F.col("account_id").isNotNull()), "1 minute", delay)
-    writer = (report.writeStream.outputMode("update").foreachBatch(changelog_writer(changelog))
-                    .option("checkpointLocation", checkpoint))
-    if once:
-        return run_until_done(writer)
-    return writer.trigger(processingTime=interval).start()
+    return _started(report.writeStream.outputMode("update").foreachBatch(write)
+                    .option("checkpointLocation", checkpoint), once, interval)
 
 
 # ---------------------------------------------------------------- activity job
@@ -189,6 +189,14 @@ def activity_stream(txns: DataFrame, size: str | int = "10 seconds", delay: str
                       F.col("w.end").alias("window_end"), "total_number", "total_amount"))
 
 
+def activity_job(txns: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                 delay: str | int = "5 seconds", once: bool = True,
+                 interval: str = "5 seconds") -> StreamingQuery:
+    """Upsert ten-second account activity through ``write``, such as ``changelog_writer`` or ``kv_writer``."""
+    return _started(activity_stream(txns, delay=delay).writeStream.outputMode("update").foreachBatch(write)
+                    .option("checkpointLocation", checkpoint), once, interval)
+
+
 # ---------------------------------------------------------------- release job
 
 def window_release_stream(txns: DataFrame, size: str | int = 10, delay: str | int = 5,
@@ -244,11 +252,7 @@ def fan_out_jobs(decoded: DataFrame, archive_out: str, activity_log: str, checkp
                  delay: str | int = "5 seconds") -> tuple[StreamingQuery, StreamingQuery]:
     """One decoded log, two queries with a checkpoint each: archive and activity."""
     q1 = archive_job(decoded, archive_out, checkpoints[0])
-    act = activity_stream(decoded, delay=delay).select("account_id", "window_start", "window_end")
-    q2 = run_until_done(act.writeStream.outputMode("update")
-                        .foreachBatch(changelog_writer(activity_log))
-                        .option("checkpointLocation", checkpoints[1]))
-    return q1, q2
+    return q1, activity_job(decoded, changelog_writer(activity_log), checkpoints[1], delay)
 
 
 # ---------------------------------------------------------------- ingestion job
@@ -273,7 +277,7 @@ def tick_envelopes(ticks: DataFrame) -> DataFrame:
 def ingestion_stream(envelopes: DataFrame, ticks: DataFrame | None = None,
                      size: str | int = "30 seconds", delay: str | int = "30 seconds",
                      tag: str = cr.EXPECTED_TAG, salts: int = 16) -> DataFrame:
-    """Envelopes released when their path's window closes: path parts, line, window.
+    """Envelopes released when their path's window closes: path, payload, window, arrival.
 
     Union first, watermark second, so ticks move the one shared watermark;
     the tag filter sits inside the window aggregate, after event-time handling.
@@ -285,28 +289,35 @@ def ingestion_stream(envelopes: DataFrame, ticks: DataFrame | None = None,
     released = cr.release_on_close(timed, "bucket_path", "event_ts", size,
                                    cr.tag_matches("schema_tag", tag),
                                    ["arrival_seq", "data_json"], salts=salts, salt_by="arrival_seq")
-    return released.select(*cr.split_bucket_path("bucket_path"),
-                           F.coalesce(F.col("data_json"), F.lit("")).alias("value"),
-                           "window_start", "arrival_seq")
+    return released.select("bucket_path", "data_json", "window_start", "arrival_seq")
 
 
-def ingestion_job(envelopes: DataFrame, out: str, checkpoint: str, ticks: DataFrame | None = None,
-                  max_lines: int = 100_000, once: bool = True,
-                  roll_interval: str = "10 seconds", tag: str = cr.EXPECTED_TAG,
-                  delay: str | int = "30 seconds") -> StreamingQuery:
-    """Land released payloads as lines under their bucket path parts (file sink, exactly once).
+RELEASED_SCHEMA = "bucket_path STRING, data_json STRING, window_start TIMESTAMP, arrival_seq BIGINT"
 
-    The file sink commits each micro-batch's files in its log under ``out``;
-    readers of ``out`` see only committed files, so a stopped run's partial
-    files are never read and a restart rewrites that batch exactly once.
+
+def ingestion_job(envelopes: DataFrame, released: str, out: str, checkpoint: str,
+                  ticks: DataFrame | None = None, max_lines: int = 100_000, once: bool = True,
+                  roll_interval: str = "10 seconds", tag: str = cr.EXPECTED_TAG,
+                  delay: str | int = "30 seconds", files_per_path: int = 4) -> tuple[StreamingQuery, StreamingQuery]:
+    """Land released payloads as lines under their bucket path parts, each exactly once.
+
+    Payloads of closed windows go to the Parquet table ``released`` as they are,
+    line breaks and nulls included; a second query lands that table as text
+    files below ``out``. A micro-batch writes up to ``files_per_path`` files for
+    a path, so a hot path is still split. Both sinks commit each micro-batch's
+    files in their log; readers see only committed files, so a stopped run's
+    partial files are never read and a restart rewrites that batch once.
     """
-    lines = ingestion_stream(envelopes, ticks, tag=tag, delay=delay).select("value", *cr.PATH_PARTS)
-    writer = (lines.writeStream.format("text").partitionBy(*cr.PATH_PARTS)
-              .option("path", out).option("checkpointLocation", checkpoint)
-              .option("maxRecordsPerFile", str(max_lines)))
-    if once:
-        return run_until_done(writer)
-    return writer.trigger(processingTime=roll_interval).start()
+    rows = ingestion_stream(envelopes, ticks, tag=tag, delay=delay)
+    first = _started(rows.writeStream.format("parquet").option("path", released)
+                     .option("checkpointLocation", f"{checkpoint}/release"), once, roll_interval)
+    lines = folder_stream(envelopes.sparkSession, released, RELEASED_SCHEMA).repartition(
+        "bucket_path", F.pmod("arrival_seq", F.lit(files_per_path))).select(
+        F.coalesce("data_json", F.lit("")).alias("value"), *cr.split_bucket_path("bucket_path"))
+    second = _started(lines.writeStream.format("text").partitionBy(*cr.PATH_PARTS).option("path", out)
+                      .option("maxRecordsPerFile", str(max_lines))
+                      .option("checkpointLocation", f"{checkpoint}/lines"), once, roll_interval)
+    return first, second
 
 
 def flush_ticks(spark: SparkSession, envelopes: DataFrame, folder: str,

@@ -32,14 +32,11 @@ def test_rolled_files_hold_one_bucket_and_bounded_lines(spark):
     base = data_dir("sf0.01")
     out = crawl.rolled_crawl_files(spark, base, max_lines=7)
     assert out.where(~F.col("file_path").endswith(".csv")).count() == 0
-    # Files roll after 7 payloads; a payload holding a line break adds a line.
-    multi = {r.bucket_path for r in crawl.envelopes(spark, base)
-             .where(cr.tag_matches("schema_tag") & F.col("data_json").rlike("[\r\n]")).collect()}
-    assert out.where(~F.col("bucket_path").isin(list(multi)) & (F.col("lines") > 7)).count() == 0
+    assert out.where("lines > 7").count() == 0
+    assert out.select("file_path").distinct().count() == out.count()
     per_path = {r.bucket_path: r.lines for r in
                 out.groupBy("bucket_path").agg(F.sum("lines").alias("lines")).collect()}
-    lines = crawl.crawl_result_ingestion(spark, base)
-    expected = {r.bucket_path: r.n for r in lines.groupBy("bucket_path").agg(F.count("*").alias("n")).collect()}
+    expected = {r.bucket_path: r.envelopes for r in crawl.crawl_bucket_line_counts(spark, base).collect()}
     assert per_path == expected
 
 

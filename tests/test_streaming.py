@@ -1,17 +1,25 @@
 """Scripted micro-batches through the streaming jobs: one file per batch."""
 
 import datetime as dt
+import hashlib
+import json
 import os
+import sys
 import time
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from eventide.plans import messages
 from eventide.sinks.changelog import changelog_writer, latest_per_key, read_changelog
 from eventide.sinks.jdbc import merge_statement
-from eventide.sinks.kv import put_newest
+from eventide.sinks.kv import kv_writer, put_newest
 from eventide.streaming import jobs
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # tasks don't import this file
+
 TXN_SCHEMA = "account_id STRING, transaction_time TIMESTAMP, amount DOUBLE"
 
 
@@ -96,7 +104,7 @@ def test_heartbeat_tick_releases_row_and_is_not_written(spark, scratch):
         .write.mode("append").parquet(tick_dir)
     run()
     rows = spark.read.parquet(out).collect()
-    assert [(r.value, r.arrival_seq) for r in rows] == [("1: x", 1)]
+    assert [(r.data_json, r.arrival_seq) for r in rows] == [("1: x", 1)]
 
 
 def test_window_release_emits_unit_accumulators(spark, scratch):
@@ -158,6 +166,45 @@ def test_key_value_writes_converge_to_newest_window(spark):
                                         "total_number": 2, "total_amount": 3.0}}
 
 
+class FileStore:
+    """A key-value store of one JSON file per key, for tasks of one machine."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def _path(self, key):
+        return os.path.join(self.folder, hashlib.sha256(key.encode()).hexdigest())
+
+    def get(self, key):
+        if os.path.exists(self._path(key)):
+            with open(self._path(key), encoding="utf-8") as file:
+                return json.load(file)
+
+    def put(self, key, value):
+        with open(self._path(key), "w", encoding="utf-8") as file:
+            json.dump(value, file)
+
+
+def test_kv_writer_keeps_the_newest_window_of_out_of_order_batches(spark, scratch):
+    schema = "account_id STRING, window_start TIMESTAMP, total_number BIGINT"
+
+    def at(seconds):
+        return dt.datetime(2024, 1, 1, 0, 0, seconds)
+
+    write = kv_writer(lambda: FileStore(scratch))
+    write(spark.createDataFrame([("a", at(20), 2), ("a", at(10), 1), ("b", at(0), 5)], schema), 0)
+    write(spark.createDataFrame([("a", at(0), 9), ("b", at(10), 6)], schema), 1)
+    store = FileStore(scratch)
+    assert [store.get(f"account:{k}")["total_number"] for k in "ab"] == [2, 6]
+
+
+def test_account_totals_are_written_to_the_store(spark, scratch):
+    rows = messages.account_totals_to_kv(spark, data_dir("odd"), lambda: FileStore(scratch)).collect()
+    store = FileStore(scratch)
+    assert len(os.listdir(scratch)) == len(rows) > 0
+    assert all(store.get(f"account:{r.account_id}")["total_number"] == r.total_number for r in rows)
+
+
 def _message(offset, seconds, partition=0, arrival=None):
     """A transaction message made up for the test; times are seconds after the epoch."""
     value = f'{{"accountId": "a", "transactionTime": {seconds * 1000}, "amount": 1}}'
@@ -177,8 +224,8 @@ def test_decoded_log_keeps_each_message_once_however_late(spark, scratch):
     assert [r.msg_offset for r in spark.read.parquet(bad).collect()] == [7]
 
     # Rows of a window that is still open count, although they are behind the newest event.
-    jobs.minute_report_job(jobs.log_stream(spark, log, 1), f"{scratch}/report", f"{scratch}/report-checkpoint",
-                           delay="1 day")
+    jobs.minute_report_job(jobs.log_stream(spark, log, 1), changelog_writer(f"{scratch}/report"),
+                           f"{scratch}/report-checkpoint", delay="1 day")
     report = latest_per_key(read_changelog(spark, f"{scratch}/report"), ["account_id", "window_time"])
     assert sorted(r.total_number for r in report.collect()) == [1, 4]
 
