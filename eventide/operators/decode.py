@@ -79,11 +79,12 @@ def is_one_object(text: Column) -> Column:
 
 
 def decode_transactions(df: DataFrame, value: str = "msg_value",
-                        keep: list[str] | None = None) -> DataFrame:
+                        keep: list[str] | None = None, unknown_fields: bool = False) -> DataFrame:
     """Decode message values into ``account_id, transaction_time, amount, error``.
 
     ``keep`` lists input columns to carry along (default: every column but the
-    value). Works unchanged on a streaming DataFrame.
+    value). With ``unknown_fields``, other keys of the object dialect are
+    ignored instead of an error. Works unchanged on a streaming DataFrame.
     """
     if keep is None:
         keep = [c for c in df.columns if c != value]
@@ -99,7 +100,7 @@ def decode_transactions(df: DataFrame, value: str = "msg_value",
         .otherwise(parse_epoch_ms(F.col("_f.transactionTime")))
     account = F.when(is_table, F.col("_f.account_id")).otherwise(F.col("_f.accountId"))
     error = (F.when(F.col("_keys").isNull(), F.lit("malformed"))
-              .when(~is_table & unknown, F.lit("unknown_field"))
+              .when(~is_table & unknown & F.lit(not unknown_fields), F.lit("unknown_field"))
               .when(time.isNull(), F.lit("bad_event_time")))
     typed = staged.select(*keep, account.alias("_account"), time.alias("_time"),
                           parse_amount(F.col("_f.amount")).alias("_amount"),
