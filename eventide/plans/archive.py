@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import reports
+from eventide.session import work_dir
 from eventide.sources.events import events_as_transactions
 from eventide.sources.tables import read_table
 
@@ -62,6 +63,26 @@ def events_account_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.account_report(events_as_transactions(spark, base), "1 minute")
 
 
+def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """The archive rewritten with one folder per hour and few files in each; read back.
+
+    The rows of every minute are counted in both archives before the new one is
+    returned. The old archive stays as it is.
+    """
+    columns = ["account_id", "transaction_time", "amount", "dt", "hr", "mi"]
+    old, out = read_table(spark, base, "txn_archive", columns), work_dir(spark, "compaction")
+    spread = F.xxhash64("account_id", "transaction_time", "amount")
+    old.repartitionByRange("dt", "hr", "mi", spread).write.partitionBy("dt", "hr").parquet(out)
+    new = spark.read.schema(old.schema).parquet(out).select(*columns)
+    counts = old.withColumn("n", F.lit(1)).unionByName(new.withColumn("n", F.lit(-1)))
+    if not counts.groupBy("dt", "hr", "mi").agg(F.sum("n").alias("n")).where("n != 0").isEmpty():
+        raise RuntimeError(f"The compacted archive in {out} differs from the old one in its rows per minute.")
+    return new
+
+
+ARCHIVE_COMPACTION_SQL = "SELECT account_id, transaction_time, amount, dt, hr, mi FROM txn_archive"
+
+
 def archive_bucket_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows and null event times per processing-time directory (dt, hr, mi)."""
     arc = read_table(spark, base, "txn_archive", ["dt", "hr", "mi", "transaction_time"])

@@ -127,6 +127,21 @@ def newest_window_per_account(windows: DataFrame) -> DataFrame:
                    .select("account_id", "w.window_start", "w.total_number", "w.total_amount"))
 
 
+def retry_overcount_by_account(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, messages that repeat another one of their topic byte for byte, and their amounts.
+
+    Such producer retries have offsets of their own, so the reports count them.
+    Values are compared by digest, and copies are counted before accounts are.
+    """
+    raw = landed_messages(spark, base, IDENTITY + ["msg_value"]).withColumn("digest", F.sha2("msg_value", 256))
+    typed = dec.decode_transactions(raw, keep=[*IDENTITY, "digest"]).where(F.col("error").isNull())
+    sent = dec.distinct_messages(typed).groupBy("topic", "digest", "account_id", "amount").agg(F.count("*").alias("n"))
+    again = sent.withColumn("again", F.when(F.col("n") > 1, F.col("amount") * (F.col("n") - 1)))
+    return again.groupBy("account_id").agg(
+        F.sum("n").alias("messages"), F.sum(F.col("n") - 1).alias("retries"),
+        reports.money_sum("again").alias("retried_amount")).where("retries > 0")
+
+
 def declared_table_scan(spark: SparkSession, base: str) -> DataFrame:
     """The topic seen through the declared snake_case table."""
     raw = landed_messages(spark, base, IDENTITY + ["msg_value"])
@@ -254,3 +269,9 @@ FROM (SELECT account_id, amount, make_timestamp(epoch_us(tt) - epoch_us(tt) % 60
       FROM scan WHERE tt IS NOT NULL)
 GROUP BY 1, 2
 """
+RETRY_OVERCOUNT_BY_ACCOUNT_SQL = DECODED_CTE + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY topic, msg_value) > 1 AS retry FROM ok)
+SELECT account_id, count(*) AS messages, count(*) FILTER (WHERE retry) AS retries,
+       sum(amount::DECIMAL(38,10)) FILTER (WHERE retry)::DOUBLE AS retried_amount
+FROM numbered GROUP BY account_id HAVING count(*) FILTER (WHERE retry) > 0
+"""
