@@ -5,7 +5,11 @@ pattern and validated. A keyed Feistel network then permutes each number or date
 within its own format: a valid card number becomes another valid card number,
 a date another date. Equal values get equal pseudonyms in all documents, and
 different ones stay different, so records remain linked without the originals.
-E-mail addresses get a keyed digest as their name.
+That also holds for one date or phone number written in several ways. E-mail
+addresses get a keyed digest as their name.
+
+Dates are found in digits, with a year of four; phone numbers in international
+form, and in the national forms of North America and of countries that dial a 0.
 """
 
 from __future__ import annotations
@@ -16,18 +20,38 @@ from pyspark.sql import functions as F
 from eventide.sources.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_YEAR, _MONTH, _DAY = r"(?:1[89]|2[01])\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
+_DATE = "|".join(rf"{_YEAR}{sep}{_MONTH}{sep}{_DAY}|(?:{_DAY}{sep}{_MONTH}|{_MONTH}{sep}{_DAY}){sep}{_YEAR}"
+                 for sep in ("-", "/", r"\."))
+_DIGIT = r"(?:[ \u00a0./-]?\(?\d\)?)"
+_PHONE = "|".join((
+    # International; first the countries whose numbers all have one length.
+    rf"(?:\+|00)(?:(?:1|7|44|91)(?: ?\(0\))?{_DIGIT}{{10}}|3[34](?: ?\(0\))?{_DIGIT}{{9}})",
+    # Then those that end in a long group, so that no number after it is taken along.
+    r"(?:\+|00)[1-9]\d{0,2}(?: ?\(0\))?(?:[ ./-]?\(?\d{1,5}\)?)?[ ./-]?\d{6,9}",
+    rf"(?:\+|00)[1-9]{_DIGIT}{{6,14}}",
+    r"(?:1[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[ .-])\d{4}",
+    r"1?[2-9]\d{9}",
+    r"0[1-9](?:[ .-]\d\d){4}",
+    r"0[1-9]\d \d{3} \d\d \d\d",
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])\d{3,4}[ -]?\d{3,4}",
+    r"0[1-9]\d{7,9}"))
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
-    "date": r"(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    # A time, a zone or the end of a period may follow.
+    "date": rf"(?:{_DATE})(?:(?![\w-])|(?=[Tt]\d\d|Z\b|-(?:{_DATE})(?!\w)))",
+    "phone": rf"(?:{_PHONE})(?![\w-])",
     "card": r"(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
 }
-#: No match starts inside a word or number.
-PATTERN = r"(?<![\w.%+-])(?:" + "|".join(KINDS.values()) + ")"
+#: No match starts inside a word or number, but one may follow the first day of a period.
+PATTERN = r"(?:(?<![\w.%+-])|(?<=[./]\d{4}-))(?:" + "|".join(KINDS.values()) + ")"
+#: What stays of a phone number: country code, trunk digit and the first digit after them.
+PHONE_START = (r"^(?:(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})0?"
+               r"|0|1(?=\d{10}$))?\d")
 ROUNDS = 8
-#: Days from 1800 to 2199, a whole Gregorian cycle: 189 * 773.
-FIRST_DAY, DAYS = "1800-01-01", (189, 773)
+#: The months from 1800 to 2199, a whole Gregorian cycle, and their days after the 12th.
+FIRST_DAY, MONTHS, LATE_DAYS = "1800-01-01", 4800, 9 * 9833
 
 
 def _let(value: Column, body) -> Column:
@@ -104,10 +128,13 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The ten digits of the number change, the country code stays."""
-    return _let(_digits(value), lambda d: _let(
-        F.concat(F.substr(d, F.lit(1), F.length(d) - 10), _permuted_digits(F.right(d, F.lit(10)), key + "phone")),
-        lambda new: _in_format(value, new)))
+    """The digits after ``PHONE_START`` change, so national and international forms stay linked."""
+    def replaced(number: Column) -> Column:
+        return _let(F.regexp_extract(number, PHONE_START, 0), lambda start: _let(
+            F.concat(_digits(start), _permuted_digits(F.substr(number, F.length(start) + 1), key + "phone")),
+            lambda new: _in_format(value, new)))
+
+    return _let(F.regexp_replace(value, r"[^\d+]", ""), replaced)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -116,11 +143,50 @@ def _ip(value: Column, key: str) -> Column:
         ".", *[F.shiftright(n, s).bitwiseAND(F.lit(255)) for s in (24, 16, 8, 0)]))
 
 
+def _other_day(day: Column, key: str) -> Column:
+    """Another day from 1800 to 2199, one up to the 12th for one up to the 12th.
+
+    So a date that can be read with either part as the month gets one that
+    can, and no two dates get the same text.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    month = (F.year(day) - 1800) * 12 + F.month(day) - 1
+
+    def late_before(m: Column) -> Column:
+        return F.datediff(F.add_months(first, m), first) - 12 * m
+
+    def late_day(i: Column) -> Column:
+        # The average length of a month gives i's month, or one beside it.
+        return _let(F.floor(i * MONTHS / LATE_DAYS).cast("int"), lambda m: F.date_add(first, (i + 12 * (
+            m + 1 + (late_before(m + 1) <= i).cast("int") - (late_before(m) > i).cast("int"))).cast("int")))
+
+    early = _let(permute(month * 12 + F.day(day) - 1, 240, 240, key + "date"), lambda i: F.date_add(
+        F.add_months(first, F.floor(i / 12).cast("int")), (i % 12).cast("int")))
+    late = _let(permute(F.datediff(day, first) - 12 * (month + 1), 9, LATE_DAYS // 9, key + "date"), late_day)
+    return F.when(F.day(day) <= 12, early).otherwise(late)
+
+
 def _date(value: Column, key: str) -> Column:
-    """Another day from 1800 to 2199; days that no calendar has stay."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY))
-    new = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(day, *DAYS, key + "date").cast("int"))
-    return F.coalesce(F.date_format(new, "yyyy-MM-dd"), value)
+    """Another day in the same format; days that no calendar has stay.
+
+    Where both parts could be the month, it is the first one before a slash and
+    the second one otherwise.
+    """
+    sep = F.regexp_extract(value, r"\D", 0)
+
+    def replaced(part: Column) -> Column:
+        year_first = F.length(part[0]) == 4
+        day_first = (part[0].cast("int") > 12) | ((part[1].cast("int") <= 12) & (sep != "/"))
+        written = (F.when(year_first, F.concat_ws("-", part))
+                   .when(day_first, F.concat_ws("-", part[2], part[1], part[0]))
+                   .otherwise(F.concat_ws("-", part[2], part[0], part[1])))
+        new = _let(F.try_to_date(written, "y-M-d"), lambda day: _other_day(day, key))
+        text = _let(new, lambda day: F.when(year_first, F.date_format(day, "yyyy-MM-dd"))
+                    .when(day_first, F.date_format(day, "dd-MM-yyyy")).otherwise(F.date_format(day, "MM-dd-yyyy")))
+        unpadded = F.when(value.rlike(r"\b\d\b"), F.regexp_replace(text, r"\b0", "")).otherwise(text)
+        return F.replace(unpadded, F.lit("-"), sep)
+
+    return F.coalesce(_let(F.split(value, r"\D"), replaced), value)
 
 
 def _email(value: Column, key: str) -> Column:

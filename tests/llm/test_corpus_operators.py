@@ -109,6 +109,39 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted((r.text for r in rows if r.doc_id not in (1, 2)), key=str) == sorted((t for _, t in ODD), key=str)
 
 
+def test_all_forms_of_dates_and_phone_numbers_are_replaced_and_linked(spark):
+    # Dates and phone numbers made up for the test. Those of one line are the same.
+    same = [["2021-02-28", "2021-02-28T10:15", "28.02.2021", "02/28/2021", "28/02/2021", "28.2.2021", "2021/02/28"],
+            ["2021-03-04", "04.03.2021", "03/04/2021", "4.3.2021", "4-3-2021", "3/4/2021"],
+            ["+15551234567", "5551234567", "15551234567", "(555) 123-4567", "+1 555 123 4567", "1-555-123-4567"],
+            ["+44 20 7946 0958", "+442079460958", "020 7946 0958", "+44 (0)20 7946 0958", "0044 20 7946 0958",
+             "(020) 7946 0958", "02079460958"],
+            ["+33 6 12 34 56 78", "06 12 34 56 78", "0612345678", "06.12.34.56.78"], ["+49 30 1234567", "030/1234567"]]
+    forms = [(k, form) for k, line in enumerate(same) for form in line]
+    got = personal_data.pseudonymise(docs(spark, [(i, f"on {f} 12 x") for i, (_, f) in enumerate(forms)]), "key")
+    new = {forms[r.doc_id]: r.text[3:-5] for r in got.collect()}
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert [f for (_, f), t in new.items() if f == t or (shape(f) != shape(t) and not re.search(r"\b\d[./-]", f))] == []
+
+    def plain(k, form, text):
+        if k > 1:
+            return re.sub(r"^(00|\+)?(1(?=\d{10}$)|44|33|49)?0?", "", re.sub(r"[^\d+]", "", text))
+        a, b, c = map(int, re.findall(r"\d+", text)[:3])
+        day_first = form[2:3] != "/" and form[1:2] != "/" or form.startswith("28/")
+        return (a, b, c) if a > 31 else (c, b, a) if day_first else (c, a, b)
+
+    assert [len({plain(*f, t) for f, t in new.items() if f[0] == k}) for k in range(len(same))] == [1] * len(same)
+    period = personal_data.pseudonymise(docs(spark, [(1, "01.02.2021-28.02.2021 31.02.2021")]), "key").first().text
+    assert "2021-" not in period and "28.02.2021" not in period and period.endswith(" 31.02.2021")
+
+
+def test_every_day_gets_a_day_of_its_own(spark):
+    days = spark.range(146097).select(F.date_add(F.lit("1800-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    moved = days.select("d", personal_data._other_day(F.col("d"), "k").alias("e"))
+    assert moved.agg(F.count_distinct("e"), F.year(F.min("e")), F.year(F.max("e"))).first()[:] == (146097, 1800, 2199)
+    assert moved.where((F.day("d") <= 12) != (F.day("e") <= 12)).count() == 0
+
+
 def test_permutation_is_one_to_one(spark):
     moved = spark.range(189 * 7).select(personal_data.permute(F.col("id"), 189, 7, "k").alias("x"))
     assert sorted(r.x for r in moved.collect()) == list(range(189 * 7))
