@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import broadcast_if_small, cut_lineage
+from eventide.llm.token_counts import default_tokenizer, tokens_in
 from eventide.sources.tables import read_table
 
 #: A source repeats at most this often for one pass over the largest.
@@ -26,12 +27,6 @@ PARTS = 256
 MAX_BROADCAST = 1_000_000
 
 
-def words_in(text: Column) -> Column:
-    """A cheap token count: blanks and line breaks, and one more for a text that isn't empty."""
-    breaks = F.length(text) - F.length(F.translate(text, " \n", ""))
-    return F.when(F.length(text) > 0, breaks + 1).otherwise(0).cast("long")
-
-
 def passes_by_source(tokens: dict[str, int], exponent: float) -> dict[str, float]:
     """How often each source is seen if its weight is its token share to the ``exponent``.
 
@@ -59,19 +54,23 @@ def _uniform(*parts: Column) -> Column:
 
 def mix_sources(docs: DataFrame, repeats: float = REPEATS, block_tokens: int = BLOCK_TOKENS,
                 id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                seed: int = 7) -> DataFrame:
+                seed: int = 7, tokens_col: str | None = None) -> DataFrame:
     """``docs`` with mix_pass, mix_block and mix_order, one row each time a document is seen.
 
     Reading by (mix_block, mix_order) gives the training order. Every row is
     seen at least once. Rows without a source form a source of their own; empty
     and null texts count no tokens. Rows that repeat an id and text share their
     places. The number of sources must be small: one row for each reaches the driver.
+    ``tokens_col`` holds each row's token count, if known; otherwise the texts are
+    counted by the vocabulary in ``TOKENIZER_DIR``.
     """
+    counted = F.col(tokens_col) if tokens_col else tokens_in(F.col(text_col), default_tokenizer())
     place = _uniform(F.lit(seed), F.col(id_col), F.xxhash64(text_col))
     keyed = docs.select("*", F.coalesce(F.col(source_col).cast("string"), F.lit("\0")).alias("_source"),
                         place.alias("_place"))
     keyed = keyed.withColumn("_part", F.floor(F.col("_place") * PARTS).cast("int"))
-    parts = cut_lineage(keyed.groupBy("_source", "_part").agg(F.sum(words_in(F.col(text_col))).alias("tokens")))
+    parts = cut_lineage(keyed.select("_source", "_part", counted.alias("tokens"))
+                        .groupBy("_source", "_part").agg(F.sum("tokens").alias("tokens")))
     tokens = {s: n for s, n in parts.groupBy("_source").agg(F.sum("tokens")).collect()}
     exponent = bisect_exponent(lambda e: max(passes_by_source(tokens, e).values(), default=1.0) <= repeats)
     passes = passes_by_source(tokens, exponent)
@@ -103,5 +102,8 @@ def mix_sources(docs: DataFrame, repeats: float = REPEATS, block_tokens: int = B
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training order of all documents, small sources repeated up to twice."""
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "source", "text"])
-    return mix_sources(docs).select("doc_id", "source", words_in(F.col("text")).alias("n_tokens"),
-                                    "mix_pass", "mix_block", "mix_order")
+    # Counted once; a digest tells texts apart from there on.
+    counted = cut_lineage(docs.select("doc_id", "source", F.xxhash64("text").alias("digest"),
+                                      tokens_in(F.col("text"), default_tokenizer()).alias("n_tokens")))
+    return mix_sources(counted, text_col="digest", tokens_col="n_tokens").select(
+        "doc_id", "source", "n_tokens", "mix_pass", "mix_block", "mix_order")

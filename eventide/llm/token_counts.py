@@ -19,7 +19,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.common import ship_with_tasks
@@ -84,12 +84,16 @@ def count_tokens(text: str, token_lengths: Callable[[str], np.ndarray],
     return total + int((ends > len(text[begin:counted].encode())).sum())
 
 
-def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document row: the id, n_bytes (UTF-8) and n_tokens.
+def default_tokenizer() -> str:
+    """The path of the vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def tokens_in(text: Column, tokenizer: str) -> Column:
+    """The number of tokens in ``text``; null and empty texts have none.
 
     ``tokenizer`` is the path of the vocabulary on every machine. Special
-    strings in a text count as one token; none are added. Null and empty texts
-    have no bytes and no tokens. Ids may be null or repeat.
+    strings in a text count as one token; none are added.
     """
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -103,13 +107,20 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             yield pd.Series([len(encoding.encode(t, allowed_special="all")) if len(t) <= CHUNK
                              else count_tokens(t, lengths) for t in texts], dtype="int64")
 
+    return count(F.coalesce(text, F.lit("")))
+
+
+def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document row: the id, n_bytes (UTF-8) and n_tokens, as ``tokens_in`` counts them.
+
+    Null and empty texts have no bytes. Ids may be null or repeat.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).alias(id_col), F.octet_length(text).cast("long").alias("n_bytes"),
-                       count(text).alias("n_tokens"))
+                       tokens_in(text, tokenizer).alias("n_tokens"))
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 1,024."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counts = token_counts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), path)
+    counts = token_counts(read_table(spark, sf_dir, "documents", ["doc_id", "text"]), default_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)

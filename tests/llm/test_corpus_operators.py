@@ -173,6 +173,13 @@ def test_mixing_shows_everything_and_repeats_small_sources(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_mixing_counts_texts_without_blanks_in_full(spark):
+    rows = [(i, "a b c d " * 10, "spaced") for i in range(40)] + [(100 + i, "今日は天気" * 40, "unspaced") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING")
+    seen = {r.source: r["count"] for r in mixing.mix_sources(table).groupBy("source").count().collect()}
+    assert seen["unspaced"] == 40 and seen["spaced"] > 60
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # A conversation made up for the test.
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bob", "héllo"), (1, 2, "bob", "héllo"), (1, 3, "ann", None),
