@@ -194,10 +194,13 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with the smallest id of each group of near-duplicates, and of repeated rows one.
 
     Documents without words are all kept, and so are those without an id.
+    Different texts may share an id.
     """
-    kept = near_duplicate_groups(docs, id_col, text_col, words, percent).where("kept").select(id_col).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).join(cut_lineage(kept), id_col, "left_semi")
-    return named.dropDuplicates([id_col]).select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    keyed = docs.withColumn("_key", F.when(F.col(id_col).isNotNull(), key))
+    kept = near_duplicate_groups(keyed, "_key", text_col, words, percent).where("kept").select("_key").distinct()
+    named = keyed.where(F.col("_key").isNotNull()).join(cut_lineage(kept), "_key", "left_semi")
+    return named.dropDuplicates(["_key"]).select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

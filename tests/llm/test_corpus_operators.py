@@ -49,6 +49,14 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert near_duplicates.near_duplicate_groups(docs(spark, []), words=3, percent=85).count() == 0
 
 
+def test_different_documents_may_share_an_id(spark):
+    a, b, c = (" ".join(WORDS[k:k + 40]) for k in (0, 100, 200))
+    rows = [(1, a), (2, a), (2, b), (2, c), (2, c), (2, c + " end"), *ODD]
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one_per_group(docs(spark, rows)).collect()]
+    assert {(1, a), (2, b)} <= set(kept) and (2, a) not in kept
+    assert len([t for _, t in kept if t and t.startswith(c)]) == 1 and len(kept) == 3 + 5
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark):
     rng = random.Random(5)
     items = [(i, " ".join(rng.choices(WORDS, k=n))) for i, n in enumerate((30, 12, 10, 4, 1, 0))] + [(7, None)]
