@@ -95,9 +95,11 @@ def tokens_in(text: Column, tokenizer: str) -> Column:
     ``tokenizer`` is the path of the vocabulary on every machine. Special
     strings in a text count as one token; none are added.
     """
+    load = load_encoding.__wrapped__  # the cached form would need this package on executors
+
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(tokenizer)
+        encoding = load(tokenizer)
 
         def lengths(text: str) -> np.ndarray:
             tokens = encoding.encode(text, allowed_special="all")
