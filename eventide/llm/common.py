@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_root
 
+#: What stands between words. Words are of digits, letters and everything outside ASCII.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+WORD = BETWEEN.replace("[", "[^", 1)
+_SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+
 
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions with the tasks that call them.
@@ -31,6 +36,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text, A-Z lower-cased, as an array; null has none."""
+    # One blank for each separator, then a split by a plain blank: no regular
+    # expression runs over the text, which takes several times as long.
+    text = F.translate(text, _SEPARATORS + string.ascii_uppercase, " " * len(_SEPARATORS) + string.ascii_lowercase)
+    return F.coalesce(F.array_remove(F.split(text, " "), ""), F.array())
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Ask for a broadcast join with ``df`` only after counting that it is small.
 

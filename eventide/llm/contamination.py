@@ -13,30 +13,17 @@ texts found and compares whole windows, so a hit is never a hash collision.
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import broadcast_if_small, cut_lineage
+from eventide.llm.common import BETWEEN, WORD, broadcast_if_small, cut_lineage, words_of
 from eventide.sources.tables import read_table
 
-#: What stands between words. Words are of digits, letters and everything outside ASCII.
-BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-WORD = BETWEEN.replace("[", "[^", 1)
-SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 WINDOW = 10
 #: Windows that are broadcast at most (about 100 bytes each); more are shuffled.
 MAX_BROADCAST = 1_000_000
 
 
-def _words(text: Column) -> Column:
-    # One blank for each separator, then a split by a plain blank: no regular
-    # expression runs over the text, which takes several times as long.
-    text = F.translate(text, SEPARATORS + string.ascii_uppercase, " " * len(SEPARATORS) + string.ascii_lowercase)
-    return F.coalesce(F.array_remove(F.split(text, " "), ""), F.array())
-
-
 def _runs(words: Column, count: Column, length: int = WINDOW, step: int = 1) -> Column:
     """Up to ``length`` words from each ``step``-th of the first ``count`` positions, blank-separated."""
     return F.when(count > 0, F.transform(F.sequence(F.lit(1), count, F.lit(step)), lambda i: F.array_join(
@@ -45,7 +32,7 @@ def _runs(words: Column, count: Column, length: int = WINDOW, step: int = 1) ->
 
 def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Each distinct window (run, length in words) with the items that have it, as strings."""
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), _words(F.col(text_col)).alias("words"))
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(text_col)).alias("words"))
     size = F.size("words")
     positions = F.when(size > WINDOW, size - WINDOW + 1).otherwise(F.least(size, F.lit(1)))
     return (items.select("item", F.least(size, F.lit(WINDOW)).alias("length"),
@@ -61,7 +48,7 @@ def _suspects(texts: DataFrame, windows: DataFrame) -> DataFrame:
     known = cut_lineage(windows.select(F.explode(F.transform(
         F.sequence(F.lit(1), F.size(words) - block + 1),
         lambda i: F.array_join(F.slice(words, i, block), " "))).alias("block")).distinct())
-    words = texts.select(F.xxhash64("text").alias("suspect"), _words(F.col("text")).alias("words"))
+    words = texts.select(F.xxhash64("text").alias("suspect"), words_of(F.col("text")).alias("words"))
     blocks = F.concat(F.array(), *[_runs(F.col("words"), F.size("words"), n, n) for n in lengths])
     return (words.select("suspect", F.explode(blocks).alias("block"))
             .join(broadcast_if_small(known, MAX_BROADCAST), "block", "left_semi")
@@ -88,7 +75,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     suspects = broadcast_if_small(cut_lineage(_suspects(docs, windows)), MAX_BROADCAST)
     rows = docs.withColumn("row", F.monotonically_increasing_id())
     words = rows.join(suspects, F.xxhash64("text") == F.col("suspect"), "left").select(
-        "row", "id", "suspect", _words(F.col("text")).alias("words"))
+        "row", "id", "suspect", words_of(F.col("text")).alias("words"))
     runs = words.select("row", "id", F.size("words").cast("long").alias("n_words"),
                         F.posexplode_outer(_runs(
                             F.col("words"), F.when(F.col("suspect").isNotNull(), F.size("words")))).alias("pos", "run"))
