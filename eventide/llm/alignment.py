@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 
 #: Pairs of ids that are broadcast at most (about 40 bytes each); more are shuffled.
 MAX_BROADCAST = 1_000_000
+#: Texts whose links a task holds at a time.
+SLICE = 200
 
 
 def coalesce(starts: np.ndarray, ends: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +100,9 @@ def aligned(text: Column, byte_tokenizer: str, piece_tokenizer: str) -> Column:
             return len(a), len(b), int(group[-1]), len(at_a), groups, pairs, times
 
         for texts in batches:
-            yield pd.DataFrame([one(t) for t in texts], columns=[
-                "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+            for at in range(0, len(texts), SLICE):
+                yield pd.DataFrame([one(t) for t in texts.iloc[at:at + SLICE]], columns=[
+                    "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
     return F.pandas_udf(align, "n_a long, n_b long, n_groups long, n_links long, groups string, "
                                "pairs array<long>, times array<int>")(text)
