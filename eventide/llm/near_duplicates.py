@@ -10,13 +10,16 @@ can be reached over links, and its smallest id stays.
    with at most one difference (pigeonhole), so every chunk is indexed once
    for each value that may be wrong, by the values left. Nodes that meet under
    a key are candidates. This finds every pair under that distance.
-3. Each node also carries a parity sketch: bit ``i`` tells whether an odd number
-   of its shingles fall on ``i``. Two sets differ in at least as many shingles
-   as their sketches in bits (Mitzenmacher, Pagh and Pham, 2014), so a pair
-   whose sketches differ too much is dropped inside the join, never wrongly.
-4. Candidates are first tested against one hub per key, which joins large
-   groups with few pairs. Then only pairs whose groups still differ are
-   tested, so no link is missed and a group is not expanded into all pairs.
+3. First each node is compared with the node that meets most others among those
+   it meets, then with a few nodes drawn by hash. Confirmed links merge groups, and
+   a key whose nodes are all of one group needs no further look. So large groups
+   join with few comparisons.
+4. The nodes left under a key are compared in blocks inside tasks, which return
+   only links that join two groups. No link between groups is missed, and no group
+   is expanded into all pairs. A first pass drops nodes by a parity sketch: bit
+   ``i`` tells whether an odd number of a node's shingles fall on ``i``. Two sets
+   differ in at least as many shingles as their sketches in bits (Mitzenmacher,
+   Pagh and Pham, 2014), so no link is dropped.
 5. Every link is confirmed on the full shingle sets.
 """
 
@@ -31,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import cut_lineage, ship_with_tasks
+from eventide.llm.common import broadcast_if_small, cut_lineage, ship_with_tasks
 from eventide.llm.components import connected_components
 from eventide.sources.tables import read_table
 
@@ -40,8 +43,14 @@ ship_with_tasks(__name__)
 CHUNK = 5
 #: A pair exactly at the threshold is missed with at most this probability.
 MISS = 1e-6
-#: 64-bit words of a parity sketch.
-SKETCH = 16
+#: Bits of a parity sketch.
+SKETCH = 1024
+#: How a node's partners are chosen in each round: by how many nodes they meet, then by hash.
+ROUNDS = [["meets"], [f"xxhash64(node, {i})" for i in range(4)]]
+#: Nodes whose ids are broadcast at most (about 50 bytes each); more are shuffled.
+MAX_BROADCAST = 1_000_000
+#: Nodes that a task compares with as many others at a time.
+BLOCK = 500
 
 
 def chunks_for(similarity: float) -> int:
@@ -67,7 +76,7 @@ def _digest(hashes: np.ndarray) -> bytes:
 
 
 def _signer(words: int, size: int):
-    """A column function: a text's shingle count, set digest, signature and parity sketch."""
+    """A column function: a text's shingle count, set digest and signature."""
     rng = np.random.default_rng(7)
     factors = rng.integers(0, 2 ** 63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     offsets = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
@@ -79,17 +88,12 @@ def _signer(words: int, size: int):
             least = np.minimum(least, part.min(axis=0))
         return (least & np.uint64(0xFFFF)).astype(np.int32)
 
-    def parity(hashes: np.ndarray) -> np.ndarray:
-        odd = np.bincount((hashes % np.uint64(SKETCH * 64)).astype(np.int64), minlength=SKETCH * 64) & 1
-        return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-    @F.pandas_udf("n long, node binary, signature array<int>, parity array<long>")
+    @F.pandas_udf("n long, node binary, signature array<int>")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(text, words) for text in texts]
             yield pd.DataFrame({"n": [len(s) for s in sets], "node": [_digest(s) for s in sets],
-                                "signature": [signature(s) for s in sets],
-                                "parity": [parity(s) for s in sets]})
+                                "signature": [signature(s) for s in sets]})
 
     return signed
 
@@ -102,38 +106,118 @@ def _keys(signature: Column, chunks: int) -> Column:
         for c in range(chunks) for left_out in range(c * CHUNK, (c + 1) * CHUNK)])
 
 
-def _may_link(percent: int) -> Column:
-    """Whether the sketches of columns n, parity and n2, parity2 allow a link.
-
-    A similarity of p percent means (100 + p) * difference <= (100 - p) * (n + n2).
-    """
-    differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity2")[i]))
-                    for i in range(SKETCH))
-    return (100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("n2"))
+def _parity(hashes: np.ndarray) -> bytes:
+    return np.packbits(np.bincount((hashes % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).tobytes()
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs of nodes (a, b) whose full shingle sets reach the similarity.
-
-    Only the documents that stand for a node of ``pairs`` are read again.
-    """
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The shingle set and parity sketch of each node (columns id, node), from one document that has it."""
 
-    @F.pandas_udf("node binary, shingles array<long>")
+    @F.pandas_udf("node binary, shingles array<long>, parity binary")
     def sets(texts: pd.Series) -> pd.DataFrame:
         found = [shingle_set(text, words) for text in texts]
-        return pd.DataFrame({"node": [_digest(s) for s in found],
-                             "shingles": [s.view(np.int64) for s in found]})
+        return pd.DataFrame({"node": [_digest(s) for s in found], "shingles": [s.view(np.int64) for s in found],
+                             "parity": [_parity(s) for s in found]})
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = wanted.join(nodes, "node").select("id", "node")
-    full = cut_lineage(docs.join(wanted, "id").select("node", sets("text").alias("s"))
-                       .where("s.node = node").select("node", "s.shingles").dropDuplicates(["node"]))
+    wanted = docs.join(broadcast_if_small(nodes, MAX_BROADCAST), "id").select("node", sets("text").alias("s"))
+    return cut_lineage(wanted.where("s.node = node").select("node", "s.shingles", "s.parity").dropDuplicates(["node"]))
+
+
+def _partners(live: DataFrame, ranks: list[str]) -> DataFrame:
+    """Pairs (a, b) of each node with the first nodes of other groups that it meets, one for each rank."""
+    first = live.groupBy("key").agg(*[F.max(F.struct(F.expr(rank).alias("rank"), "node", "component")).alias(f"first{i}")
+                                      for i, rank in enumerate(ranks)])
+    other = [F.max(F.when(F.col(f"first{i}.component") != F.col("component"), F.col(f"first{i}"))).alias(f"first{i}")
+             for i in range(len(ranks))]
+    met = live.join(first, "key").groupBy("node").agg(*other)
+    return (met.select("node", F.explode(F.array(*[f"first{i}.node" for i in range(len(ranks))])).alias("other"))
+            .where("other IS NOT NULL").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+            .distinct())
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes (a, b) whose full shingle sets reach the similarity."""
     shared = F.size(F.array_intersect("s", "t"))
-    return (pairs.join(full.toDF("a", "s"), "a").join(full.toDF("b", "t"), "b")
+    first, second = (sets.select(F.col("node").alias(a), F.col("shingles").alias(s)) for a, s in ("as", "bt"))
+    return (pairs.join(first, "a").join(second, "b")
             .where(100 * shared >= percent * (F.size("s") + F.size("t") - shared))
             .select("a", "b"))
 
 
+def _near_in_block(percent: int):
+    """A function of one group of rows: those whose sketch allows a link to another component.
+
+    A similarity of p percent means (100 + p) * difference <= (100 - p) * (sum of the sizes).
+    """
+
+    def near(rows: pd.DataFrame) -> pd.DataFrame:
+        parity = np.frombuffer(b"".join(rows["parity"]), np.uint64).reshape(len(rows), -1)
+        component, n = rows["component"].factorize()[0], rows["n"].to_numpy()
+        left, right = (np.flatnonzero(rows["block"] == rows[side]) for side in ("left", "right"))
+        found = np.zeros(len(rows), bool)
+        for i in left:
+            differing = np.bitwise_count(parity[right] ^ parity[i]).sum(axis=1, dtype=np.int64)
+            may = ((100 + percent) * differing <= (100 - percent) * (n[right] + n[i])) & (component[right] != component[i])
+            found[right[may]] = True
+            found[i] |= may.any()
+        return rows.loc[found, ["key", "node", "component", "block", "left", "right"]]
+
+    return near
+
+
+def _linked_in_block(percent: int):
+    """A function of one group of rows: links between its two blocks that join components."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = (rows[rows["block"] == rows[side]] for side in ("left", "right"))
+        component = dict(zip(rows["node"], rows["component"].factorize()[0]))
+        of_right = np.array([component[n] for n in right["node"]])
+        sizes = np.array([len(s) for s in right["shingles"]])
+        hashes, owners = np.concatenate(list(right["shingles"])), np.repeat(np.arange(len(right)), sizes)
+        order = np.argsort(hashes, kind="stable")
+        hashes, owners = hashes[order], owners[order]
+        merged = np.arange(len(rows))  # each component's current label
+        links = []
+        for node, shingles in zip(left["node"], left["shingles"]):
+            low, high = np.searchsorted(hashes, shingles, "left"), np.searchsorted(hashes, shingles, "right")
+            count = high - low
+            at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+            shared = np.bincount(owners[at], minlength=len(right))
+            for i in np.flatnonzero(100 * shared >= percent * (len(shingles) + sizes - shared)):
+                mine, other = merged[component[node]], merged[of_right[i]]
+                if mine != other:
+                    merged[merged == other] = mine
+                    links.append((node, right["node"].iloc[i]))
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    return compare
+
+
+def _compared(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between nodes that share a key but no component, enough to join all groups that belong together."""
+    # Nodes that meet under one key often meet under others: equal sets of nodes are compared once.
+    keys = live.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("size"),
+                                   *[F.sum(F.xxhash64("node", F.lit(i)).cast("decimal(20)")).alias(f"sum{i}") for i in (0, 1)])
+    keys = keys.groupBy("size", "sum0", "sum1").agg(F.min("key").alias("key"), F.first("blocks").alias("blocks"))
+    placed = (live.join(keys, "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("key", "node", "component", "block", F.least("block", "facing").alias("left"),
+                      F.greatest("block", "facing").alias("right")))
+    near = placed.join(sets.select("node", F.size("shingles").alias("n"), "parity"), "node").groupBy(
+        "key", "left", "right").applyInPandas(
+        _near_in_block(percent), "key long, node binary, component binary, block int, left int, right int")
+    return near.join(sets.select("node", "shingles"), "node").groupBy("key", "left", "right").applyInPandas(
+        _linked_in_block(percent), "a binary, b binary")
+
+
+def _between_groups(live: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows under keys where components still meet, with each node's component by ``groups``."""
+    live = live.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (live.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+             .where("least < most").select("key"))
+    return cut_lineage(live.join(mixed, "key"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: the id column, n_shingles, component_id and kept.
@@ -153,32 +237,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = cut_lineage(signed.where("n > 0 AND id IS NOT NULL").dropDuplicates(["node"]))
     postings = nodes.select("node", F.explode(_keys(F.col("signature"), chunks)).alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    traits = nodes.select("node", "n", "parity")
-    live = cut_lineage(postings.join(shared, "key").join(traits, "node"))
-
-    # A key's hub is its node that meets the most others: near the middle of its group.
+    live = cut_lineage(postings.join(shared, "key"))
     meets = live.groupBy("node").agg(F.sum("size").alias("meets"))
-    hubs = (live.select("key", "node").join(meets, "node").groupBy("key")
-            .agg(F.max(F.struct("meets", "node"))["node"].alias("hub")))
-    pairs = cut_lineage(live.join(hubs, "key").where("node != hub").dropDuplicates(["node", "hub"])
-                        .join(traits.toDF("hub", "n2", "parity2"), "hub").where(_may_link(percent))
-                        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-                        .distinct())
-    links = cut_lineage(_confirmed(pairs, nodes, docs, words, percent))
-    groups = connected_components(links)
-
-    # Pairs that meet under a key while their groups differ: the links that hubs didn't show.
-    live = live.drop("size").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    mixed = (live.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least < most").select("key"))
-    live = cut_lineage(live.join(mixed, "key"))
-    other = live.toDF("key", *[f"{c}2" for c in live.columns[1:]])
-    rest = cut_lineage(live.join(other, "key").where("component < component2").where(_may_link(percent))
-                       .select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct())
-    more = cut_lineage(_confirmed(rest, nodes, docs, words, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    sets = _shingle_sets(nodes.join(meets, "node").select("id", "node"), docs, words)
+    live = cut_lineage(live.drop("size").join(meets, "node").withColumn("component", F.col("node")))
+
+    links = live.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    for ranks in [*ROUNDS, None]:
+        new = _confirmed(_partners(live, ranks), sets, percent) if ranks else _compared(live, sets, percent)
+        links = cut_lineage(links.union(new))
+        groups = connected_components(links)
+        if ranks:
+            live = _between_groups(live, groups)
 
     found = signed.select("id", "n", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
