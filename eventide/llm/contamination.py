@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import BETWEEN, WORD, broadcast_if_small, cut_lineage, words_of
+from eventide.llm.common import BETWEEN, WORD, bound, broadcast_if_small, cut_lineage, words_of
 from eventide.sources.tables import read_table
 
 WINDOW = 10
@@ -26,8 +26,11 @@ MAX_BROADCAST = 1_000_000
 
 def _runs(words: Column, count: Column, length: int = WINDOW, step: int = 1) -> Column:
     """Up to ``length`` words from each ``step``-th of the first ``count`` positions, blank-separated."""
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count, F.lit(step)), lambda i: F.array_join(
-        F.slice(words, i, length), " "))).otherwise(F.array())
+    # A slice taken for each position would copy the whole text each time.
+    ahead = F.arrays_zip(*[F.slice(words, k + 1, F.size(words)).alias(f"w{k}") for k in range(length)])
+    chosen = F.filter(F.slice(ahead, 1, count), lambda _, i: i % step == 0)
+    return F.when(count > 0, F.transform(chosen, lambda w: F.concat_ws(" ", *[w[f"w{k}"] for k in range(length)]))
+                  ).otherwise(F.array())
 
 
 def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -45,7 +48,7 @@ def _suspects(texts: DataFrame, windows: DataFrame) -> DataFrame:
     block = F.floor((F.col("length") + 1) / 2).cast("int")
     lengths = [r[0] for r in windows.select(block).distinct().collect()]  # ten at most
     words = F.split("run", " ")
-    known = cut_lineage(windows.select(F.explode(F.transform(
+    known = cut_lineage(windows.select(F.explode(F.transform(  # ten words at most
         F.sequence(F.lit(1), F.size(words) - block + 1),
         lambda i: F.array_join(F.slice(words, i, block), " "))).alias("block")).distinct())
     words = texts.select(F.xxhash64("text").alias("suspect"), words_of(F.col("text")).alias("words"))
@@ -76,9 +79,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     rows = docs.withColumn("row", F.monotonically_increasing_id())
     words = rows.join(suspects, F.xxhash64("text") == F.col("suspect"), "left").select(
         "row", "id", "suspect", words_of(F.col("text")).alias("words"))
-    runs = words.select("row", "id", F.size("words").cast("long").alias("n_words"),
-                        F.posexplode_outer(_runs(
-                            F.col("words"), F.when(F.col("suspect").isNotNull(), F.size("words")))).alias("pos", "run"))
+    # Both before the rows are multiplied, so that none of them carries its whole text.
+    runs = words.select("row", "id", F.size("words").cast("long").alias("n_words"), _runs(
+        F.col("words"), F.when(F.col("suspect").isNotNull(), F.size("words"))).alias("runs"))
+    runs = runs.select("row", "id", "n_words", F.posexplode_outer("runs").alias("pos", "run"))
     found = runs.join(broadcast_if_small(full, MAX_BROADCAST), "run", "left").join(
         broadcast_if_small(short, MAX_BROADCAST),
         (F.substring_index("run", " ", 1) == F.col("first"))
@@ -98,14 +102,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def _merged(hits: Column) -> Column:
     """Overlapping and touching spans as one."""
-    def add(spans: Column, hit: Column) -> Column:
-        last = F.element_at(spans, -1)
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], hit["end"]).alias("end"))
-        return F.when((F.size(spans) > 0) & (hit["start"] <= F.try_element_at(spans, F.lit(-1))["end"]),
-                      F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(joined))
-                      ).otherwise(F.concat(spans, F.array(hit)))
-
-    return F.aggregate(F.array_sort(hits), F.array().cast("array<struct<start:int,end:int>>"), add)
+    # A window has few words, so all words hit are a short list.
+    hit = F.sort_array(F.array_distinct(F.flatten(F.transform(hits, lambda s: F.sequence(s["start"], s["end"] - 1)))))
+
+    def spans(at: Column) -> Column:
+        starts = F.filter(at, lambda w, i: ~F.get(at, i - 1).eqNullSafe(w - 1))
+        ends = F.filter(at, lambda w, i: ~F.get(at, i + 1).eqNullSafe(w + 1))
+        return F.transform(F.arrays_zip(starts.alias("start"), ends.alias("last")),
+                           lambda s: F.struct(s["start"].alias("start"), (s["last"] + 1).alias("end")))
+
+    return bound(hit, spans)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",

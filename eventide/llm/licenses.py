@@ -81,7 +81,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]], id_col: str =
     count = F.size("words")
     ahead = F.arrays_zip("words", *[F.slice("words", F.lit(i + 1), F.greatest(count - i, F.lit(0))).alias(f"w{i}")
                                     for i in range(1, RUN)])
-    words = rows.select("row", "id", count.cast("long").alias("n_words"), F.posexplode_outer(ahead).alias("p", "w"))
+    # Both before the rows are multiplied, so that none of them carries its whole text.
+    words = rows.select("row", "id", count.cast("long").alias("n_words"), ahead.alias("ahead")).select(
+        "row", "id", "n_words", F.posexplode_outer("ahead").alias("p", "w"))
     at = [F.col("w.words"), *[F.col(f"w.w{i}") for i in range(1, RUN)]]
     # A run that the text's end cuts short is null and matches nothing.
     here = F.array(*[F.when(at[n - 1].isNotNull(), F.concat_ws(" ", *at[:n])) for n in sizes])

@@ -61,9 +61,11 @@ def mix_sources(docs: DataFrame, repeats: float = REPEATS, block_tokens: int = B
     seen at least once. Rows without a source form a source of their own; empty
     and null texts count no tokens. Rows that repeat an id and text share their
     places. The number of sources must be small: one row for each reaches the driver.
+    A corpus mixed before is mixed anew: its three columns are replaced.
     ``tokens_col`` holds each row's token count, if known; otherwise the texts are
     counted by the vocabulary in ``TOKENIZER_DIR``.
     """
+    docs = docs.drop("mix_pass", "mix_block", "mix_order")
     counted = F.col(tokens_col) if tokens_col else tokens_in(F.col(text_col), default_tokenizer())
     place = _uniform(F.lit(seed), F.col(id_col), F.xxhash64(text_col))
     keyed = docs.select("*", F.coalesce(F.col(source_col).cast("string"), F.lit("\0")).alias("_source"),

@@ -45,15 +45,16 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     unnumbered ones first. Repeated rows count once. The narrator (``system``)
     and turns without a speaker are shown but take no perspective; a
     conversation of those alone gives no row. A null text is an empty turn. A
-    part covers 512 turn numbers, so a very long conversation is many groups,
-    and its speakers are those who speak in the part.
+    part covers 512 turn numbers, so a very long conversation is many groups.
+    Each of its speakers gets every part, also those without a turn of theirs.
     """
     part = F.coalesce(F.floor(F.col(turn) / TURNS), F.lit(0)).alias("part")
     said = F.struct(F.col(turn).alias("turn"), F.col(speaker).alias("speaker"), F.col(text).alias("text"))
     groups = turns.groupBy(F.col(conversation).alias("conversation"), part).agg(
         F.sort_array(F.collect_set(said)).alias("turns"))
-    speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]), lambda s: s != NARRATOR))
-    return (groups.select("*", F.explode(speakers).alias("perspective"))
+    speakers = turns.select(F.col(conversation).alias("of"), F.col(speaker).alias("perspective")).where(
+        F.col("perspective") != NARRATOR).distinct()
+    return (groups.join(speakers, F.col("conversation").eqNullSafe(F.col("of")))
             .withColumn("example", _rendered(F.col("turns"), F.col("perspective")))
             .select(F.col("conversation").alias(conversation), "part", "perspective",
                     F.size("turns").alias("n_turns"), "example.text", "example.mask"))

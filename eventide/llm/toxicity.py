@@ -31,8 +31,8 @@ SUBSTITUTES = dict(zip("013457@$", "oieastas"))
 #: Harmless phrases that hold a term.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "idiot proof", "pond scum", "scum line",
               "stupid question", "worthless stock")
-#: Labelled texts to learn from, at most; terms in the lexicon, at most.
-SAMPLE, TERMS = 10_000, 20_000
+#: Labelled texts to learn from, at most.
+SAMPLE = 10_000
 #: Beginnings of words considered, in letters; whole words always are.
 BEGINNINGS = (4, 5, 6)
 #: A term's least share of the toxic texts (but 3 texts), and how many times that in others it must be.
@@ -91,8 +91,9 @@ class ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fit a model to labels (id, ``toxic`` 0 or 1), from at most ``SAMPLE`` texts in the order of a hash.
 
-    Term counts are made by Spark; only the lexicon, of at most ``TERMS`` terms,
-    and one number for each sampled text reach the driver. Without toxic texts
+    Term counts are made by Spark; only the lexicon and one number for each
+    sampled text reach the driver. Since a term needs its share of the toxic texts,
+    the lexicon has at most ``1 / SUPPORT`` times the terms of such a text. Without toxic texts
     the lexicon is empty and every text scores low.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -105,8 +106,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     counts = (sample.select("toxic", F.explode(_terms("text")).alias("term")).groupBy("term")
               .agg(F.sum(F.col("toxic").cast("long")).alias("toxic_texts"), F.count_if(F.col("toxic") == 0).alias("other_texts"))
               .where((F.col("toxic_texts") >= max(3, SUPPORT * n_toxic)) & (toxic / rest >= RATIO))
-              .select("term", F.log(toxic / rest).alias("weight"))
-              .orderBy(F.desc("toxic_texts"), "term").limit(TERMS))
+              .select("term", F.log(toxic / rest).alias("weight")))
     model = ToxicityModel(dict(map(tuple, counts.collect())))
     scored = sample.select("toxic", _density(model)("text").alias("x")).toPandas()
     model.slope, model.offset = _fit(scored["x"].to_numpy(), scored["toxic"].to_numpy(float))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -179,6 +180,7 @@ def test_mixing_shows_everything_and_repeats_small_sources(spark):
     assert seen["big"] == 300 and abs(seen["small"] - 30 * passes["small"]) <= 1 and seen[None] >= len(ODD)
     assert mixed.select("doc_id").distinct().count() == table.select("doc_id").distinct().count()
     assert mixing.mix_sources(table.limit(0)).count() == 0
+    assert mixing.mix_sources(mixed.where("mix_pass = 0"), repeats=1.5, block_tokens=200).columns == mixed.columns
 
 
 def test_mixing_counts_texts_without_blanks_in_full(spark):
@@ -200,6 +202,33 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert rows["ann"].text.startswith("<|system|>\nrules<|end|>\n<|assistant|>\nhi") and "<|user:bob|>" in rows["ann"].text
 
 
+def test_every_speaker_sees_every_part_of_a_long_conversation(spark):
+    # A conversation made up for the test: cy speaks once.
+    said = [(1, k, "cy" if k == 700 else ("ann", "bob")[k % 2], f"turn {k}") for k in range(1200)]
+    turns = spark.createDataFrame([*said, (None, 0, "dee", "alone")], "conv_id LONG, turn INT, role STRING, text STRING")
+    got = perspectives.rotate_perspectives(turns).collect()
+    assert sorted((r.part, r.perspective) for r in got if r.conv_id) == [(p, s) for p in range(3) for s in ("ann", "bob", "cy")]
+    for speaker in ("ann", "bob", "cy"):
+        parts = [r for r in sorted(got, key=lambda r: r.part) if r.conv_id and r.perspective == speaker]
+        assert [t.split("<")[0] for r in parts for t in r.text.split("|>\n")[1:] if t.startswith("turn")] == [t for *_, t in said]
+        learnt = [r.text[s.start:s.end].split("<")[0] for r in parts for s in r["mask"]]
+        assert learnt == [t for _, _, who, t in said if who == speaker]
+    assert [r.perspective for r in got if r.conv_id is None] == ["dee"]
+
+
+def test_texts_with_many_matches_take_time_in_proportion(spark):
+    # Digests made up for the test.
+    def seconds(n):
+        table = docs(spark, [(1, "é " + ", ".join(["0af" * 9] * n))])
+        start = time.monotonic()
+        spans = secrets.find_secrets(table).first().spans
+        assert len(spans) == n and (spans[-1].start, spans[-1].end) == (2 + 29 * (n - 1), 2 + 29 * n - 2)
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(100_000) < 30 + 4 * seconds(25_000)
+
+
 def test_token_counts_in_chunks_equal_those_of_the_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
