@@ -55,10 +55,15 @@ def overlaps(starts_a: np.ndarray, ends_a: np.ndarray, starts_b: np.ndarray, end
     return a, np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
 
 
-def _written(ids: np.ndarray, second: np.ndarray, group: np.ndarray) -> str:
+def _marked(size: int) -> np.ndarray:
+    """The ids below ``size`` as text, behind each of the marks between tokens."""
+    return np.array([mark + str(i) for mark in ",|;" for i in range(size)], object)
+
+
+def _written(marked: np.ndarray, ids: np.ndarray, second: np.ndarray, group: np.ndarray) -> str:
     """Groups as ``a1,a2|b1;a3|b2,b3``."""
-    marks = np.where(group[1:] != group[:-1], ";", np.where(second[1:] != second[:-1], "|", ",")).tolist()
-    return "".join([part for pair in zip(map(str, ids.tolist()), [*marks, ""]) for part in pair])
+    mark = np.where(np.diff(group, prepend=1), 2, np.diff(second, prepend=0) != 0)
+    return "".join(marked[mark * (len(marked) // 3) + ids])[1:]
 
 
 def _piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
@@ -83,20 +88,22 @@ def aligned(text: Column, byte_tokenizer: str, piece_tokenizer: str) -> Column:
         for token in encoding.token_byte_values():
             sizes_a[encoding.encode_single_token(token)] = len(token)
         sizes_b = np.array([len(p) for p in pieces])
+        marked = _marked(max(len(sizes_a), len(sizes_b)))
 
         def one(text: str | None) -> tuple:
             target = (" " + text).encode() if text else b""
-            a, b = (encoding.encode_ordinary(" " + text), model.encode(text)) if text else ([], [])
-            if not text or b"".join([pieces[i] for i in b]) != target or encoding.decode_bytes(a) != target:
+            a, b = (encoding.encode_to_numpy(" " + text, disallowed_special=()), model.encode(text)) if text else ([], [])
+            # The first tokenizer keeps every byte, so its length tells enough.
+            if not text or b"".join([pieces[i] for i in b]) != target or sizes_a[a].sum() != len(target):
                 return 0, 0, 0, 0, "", [], []
-            a, b = np.array(a), np.array(b)
+            a, b = a.astype(np.int64), np.array(b)
             ends_a, ends_b = np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b])
             starts_a, starts_b = ends_a - sizes_a[a], ends_b - sizes_b[b]
             ids, second = np.append(a, b), np.repeat([0, 1], [len(a), len(b)])
             order, group = coalesce(np.append(starts_a, starts_b), np.append(ends_a, ends_b), second)
             at_a, at_b = overlaps(starts_a, ends_a, starts_b, ends_b)
             pairs, times = np.unique(a[at_a] << 32 | b[at_b], return_counts=True)
-            groups = hashlib.sha256(_written(ids[order], second[order], group).encode()).hexdigest()
+            groups = hashlib.sha256(_written(marked, ids[order], second[order], group).encode()).hexdigest()
             return len(a), len(b), int(group[-1]), len(at_a), groups, pairs, times
 
         for texts in batches:
