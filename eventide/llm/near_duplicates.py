@@ -49,6 +49,8 @@ SKETCH = 1024
 ROUNDS = [["meets"], [f"xxhash64(node, {i})" for i in range(4)]]
 #: Nodes whose ids are broadcast at most (about 50 bytes each); more are shuffled.
 MAX_BROADCAST = 1_000_000
+#: Texts whose shingles a task holds at a time.
+SLICE = 200
 #: Nodes that a task compares with as many others at a time.
 BLOCK = 500
 
@@ -66,9 +68,13 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     lower-cased. A text of fewer words is one shingle; no words, no shingles.
     """
     tokens = (text or "").encode("utf-8", "replace").lower().split()
-    starts = range(max(1, len(tokens) - words + 1) if tokens else 0)
-    return np.unique(np.fromiter(
-        (xxhash.xxh64_intdigest(b" ".join(tokens[i:i + words])) for i in starts), np.uint64))
+    words = min(words, len(tokens))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, tokens), np.uint64, len(tokens))
+    runs = np.full(len(tokens) - words + 1 if tokens else 0, words, np.uint64)
+    for i in range(words):  # a multiplication by an odd number and a shift mix each word in
+        runs = (runs ^ hashes[i:i + len(runs)]) * np.uint64(0x9E3779B97F4A7C15)
+        runs ^= runs >> np.uint64(32)
+    return np.unique(runs)
 
 
 def _digest(hashes: np.ndarray) -> bytes:
@@ -91,9 +97,10 @@ def _signer(words: int, size: int):
     @F.pandas_udf("n long, node binary, signature array<int>")
     def signed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            sets = [shingle_set(text, words) for text in texts]
-            yield pd.DataFrame({"n": [len(s) for s in sets], "node": [_digest(s) for s in sets],
-                                "signature": [signature(s) for s in sets]})
+            for at in range(0, len(texts), SLICE):
+                sets = [shingle_set(text, words) for text in texts.iloc[at:at + SLICE]]
+                yield pd.DataFrame({"n": [len(s) for s in sets], "node": [_digest(s) for s in sets],
+                                    "signature": [signature(s) for s in sets]})
 
     return signed
 
@@ -114,10 +121,12 @@ def _shingle_sets(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """The shingle set and parity sketch of each node (columns id, node), from one document that has it."""
 
     @F.pandas_udf("node binary, shingles array<long>, parity binary")
-    def sets(texts: pd.Series) -> pd.DataFrame:
-        found = [shingle_set(text, words) for text in texts]
-        return pd.DataFrame({"node": [_digest(s) for s in found], "shingles": [s.view(np.int64) for s in found],
-                             "parity": [_parity(s) for s in found]})
+    def sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for at in range(0, len(texts), SLICE):
+                found = [shingle_set(text, words) for text in texts.iloc[at:at + SLICE]]
+                yield pd.DataFrame({"node": [_digest(s) for s in found], "shingles": [s.view(np.int64) for s in found],
+                                    "parity": [_parity(s) for s in found]})
 
     wanted = docs.join(broadcast_if_small(nodes, MAX_BROADCAST), "id").select("node", sets("text").alias("s"))
     return cut_lineage(wanted.where("s.node = node").select("node", "s.shingles", "s.parity").dropDuplicates(["node"]))

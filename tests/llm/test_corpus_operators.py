@@ -50,6 +50,17 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert near_duplicates.near_duplicate_groups(docs(spark, []), words=3, percent=85).count() == 0
 
 
+def test_shingle_sets_tell_all_runs_of_words_apart():
+    rng = random.Random(8)
+    texts = ["", " ", "a", "a a", "a a a", "a a a a", "b a", "a b", *(" ".join(rng.choices("aBcé", k=rng.randrange(9))) for _ in range(300))]
+    plain, hashed = {}, {}
+    for text in texts:
+        w = text.replace("B", "b").split()
+        key = frozenset(tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2) if w else 0))
+        found = tuple(near_duplicates.shingle_set(text, 3).tolist())
+        assert len(found) == len(key) and plain.setdefault(key, found) == found and hashed.setdefault(found, key) == key
+
+
 def test_different_documents_may_share_an_id(spark):
     a, b, c = (" ".join(WORDS[k:k + 40]) for k in (0, 100, 200))
     rows = [(1, a), (2, a), (2, b), (2, c), (2, c), (2, c + " end"), *ODD]
