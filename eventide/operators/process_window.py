@@ -128,3 +128,13 @@ def window_summary(group: tuple, rows: pd.DataFrame) -> list[tuple]:
 
 WINDOW_SUMMARY_SCHEMA = ("account_id string, window_start timestamp, window_end timestamp, "
                          "rows long, min_amount double, max_amount double")
+
+
+def running_totals(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Example hook: each message in order of event time, with the amounts up to it; null while there are none."""
+    rows = rows.sort_values(["transaction_time", "topic", "topic_partition", "msg_offset"])
+    known = rows["amount"].notna()
+    return pd.DataFrame({
+        "account_id": group[0], "window_start": group[1], "position": range(1, len(rows) + 1),
+        "transaction_time": rows["transaction_time"].array, "amount": rows["amount"].array,
+        "running_amount": rows["amount"].fillna(0).cumsum().where(known.cummax()).array})

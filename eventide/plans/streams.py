@@ -13,27 +13,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_ms
-from eventide.operators.upsert import upsert
+from eventide.operators.process_window import running_totals
 from eventide.session import work_dir
 from eventide.sinks import files
 from eventide.sinks.changelog import changelog_writer, latest_per_key, read_changelog
+from eventide.sinks.epochs import epoch_writer, read_epochs
+from eventide.sinks.stored import KeyedTable
 from eventide.sources.tables import read_table
 from eventide.streaming import jobs
+from eventide.streaming.windows import closing_time, process_window_job, time_span
 
 REPORT_KEYS = ["account_id", "window_time"]
 TICK_SCHEMA = "arrival_seq BIGINT, schema_tag STRING, event_time BIGINT, bucket_path STRING, data_json STRING"
 
 
-def crawl_result_ingestion_stream(spark: SparkSession, base: str) -> DataFrame:
+def crawl_result_ingestion_stream(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
     """The ingestion as a stream: 30 s windows per path, heartbeat flush, text file sink.
 
-    Returns the payloads as written, one row each, whatever line breaks they hold.
+    The closing tick is written once all input has been read, and the delay covers
+    all of the input's times. So no row is lost, however the files are split into
+    batches. Returns the payloads as written, one row each, whatever line breaks
+    they hold.
     """
     root = work_dir(spark, "crawl-stream")
-    env = jobs.table_stream(spark, base, "crawl_envelopes")
-    jobs.flush_ticks(spark, read_table(spark, base, "crawl_envelopes", ["event_time"]), f"{root}/ticks")
-    jobs.ingestion_job(env, f"{root}/released", f"{root}/out", f"{root}/checkpoint",
-                       ticks=jobs.folder_stream(spark, f"{root}/ticks", TICK_SCHEMA))
+    env = jobs.table_stream(spark, base, "crawl_envelopes", files_per_batch)
+    times = read_table(spark, base, "crawl_envelopes", ["event_time"])
+    delay, _ = time_span(times, "event_time")
+    jobs.create_folder(spark, f"{root}/ticks", TICK_SCHEMA)
+
+    def run() -> None:
+        jobs.ingestion_job(env, f"{root}/released", f"{root}/out", f"{root}/checkpoint",
+                           ticks=jobs.folder_stream(spark, f"{root}/ticks", TICK_SCHEMA), delay=delay)
+
+    run()
+    jobs.flush_ticks(spark, times, f"{root}/ticks", delay=delay)
+    run()
     return released_lines(spark, f"{root}/released")
 
 
@@ -88,13 +102,43 @@ def _decoded_topic(spark: SparkSession, base: str, root: str) -> DataFrame:
     return jobs.log_stream(spark, f"{root}/log")
 
 
+STORED_REPORT = ("account_id STRING, window_time TIMESTAMP, window_start TIMESTAMP, window_end TIMESTAMP, "
+                 "total_number BIGINT, total_amount DOUBLE, average_amount DOUBLE")
+
+
 def minute_report_to_table(spark: SparkSession, base: str) -> DataFrame:
-    """The report job end to end: topic stream, decode, quarantine, minute report, upsert."""
+    """The report job end to end: topic stream, decode, quarantine, minute report, upsert into the stored table."""
     root = work_dir(spark, "report-job")
+    table = KeyedTable(spark, f"{root}/table", STORED_REPORT, REPORT_KEYS)
+    table.create(read_table(spark, base, "account_aggregation"))
     decoded = _decoded_topic(spark, base, root)
-    jobs.minute_report_job(decoded, changelog_writer(f"{root}/changelog"), f"{root}/checkpoint", delay=BACKFILL_DELAY)
-    new = latest_per_key(read_changelog(spark, f"{root}/changelog"), REPORT_KEYS)
-    return upsert(read_table(spark, base, "account_aggregation"), new, REPORT_KEYS)
+    jobs.minute_report_job(decoded, table.write, f"{root}/checkpoint", delay=BACKFILL_DELAY)
+    return table.read()
+
+
+RUNNING_TOTALS = ("account_id STRING, window_start TIMESTAMP, position BIGINT, transaction_time TIMESTAMP, "
+                  "amount DOUBLE, running_amount DOUBLE")
+
+
+def process_window_stream(spark: SparkSession, base: str, files_per_batch: int | None = None) -> DataFrame:
+    """User code on the transaction stream: running totals within each account's ten-second windows."""
+    root = work_dir(spark, "window-code")
+    _decoded_topic(spark, base, root)
+    delay, latest = time_span(spark.read.schema(jobs.LOG_SCHEMA).parquet(f"{root}/log"), "transaction_time")
+    ticks = f"{root}/ticks"
+    jobs.create_folder(spark, ticks, jobs.LOG_SCHEMA)
+
+    def run() -> None:
+        rows = jobs.log_stream(spark, f"{root}/log", files_per_batch).union(jobs.log_stream(spark, ticks))
+        process_window_job(rows.drop("broker_time"), running_totals, RUNNING_TOTALS, epoch_writer(f"{root}/totals"),
+                           f"{root}/checkpoint", "account_id", "transaction_time", "10 seconds", delay, "msg_offset")
+
+    run()
+    end = F.timestamp_millis(F.lit(closing_time(latest, "10 seconds", delay)))
+    spark.range(1).select(*[(end if c == "transaction_time" else F.lit(None)).cast(t).alias(c) for c, t in (
+        part.split() for part in jobs.LOG_SCHEMA.split(", "))]).write.mode("append").parquet(ticks)
+    run()
+    return read_epochs(spark, f"{root}/totals", RUNNING_TOTALS)
 
 
 def transaction_archive_to_parquet(spark: SparkSession, base: str) -> DataFrame:
@@ -144,10 +188,19 @@ SELECT DISTINCT account_id,
        make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 10000000 + 10000000) AS window_end
 FROM ok WHERE account_id IS NOT NULL
 """
-    return report, archive, activity
+    in_order = "PARTITION BY account_id, ws ORDER BY transaction_time, topic, topic_partition, msg_offset"
+    totals = DECODED_CTE + f""",
+kept AS (SELECT *, make_timestamp(epoch_us(transaction_time) - epoch_us(transaction_time) % 10000000) AS ws
+         FROM ok WHERE account_id IS NOT NULL)
+SELECT account_id, ws AS window_start, row_number() OVER ({in_order}) AS position, transaction_time, amount,
+       sum(amount::DECIMAL(38,10)) OVER ({in_order} ROWS UNBOUNDED PRECEDING)::DOUBLE AS running_amount
+FROM kept
+"""
+    return report, archive, activity, totals
 
 
-MINUTE_REPORT_TO_TABLE_SQL, TRANSACTION_ARCHIVE_TO_PARQUET_SQL, ARCHIVE_AND_ACTIVITY_FAN_OUT_SQL = _sql()
+(MINUTE_REPORT_TO_TABLE_SQL, TRANSACTION_ARCHIVE_TO_PARQUET_SQL, ARCHIVE_AND_ACTIVITY_FAN_OUT_SQL,
+ PROCESS_WINDOW_STREAM_SQL) = _sql()
 
 
 def account_activity_windows_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -123,11 +123,17 @@ def append_new_messages(rows: DataFrame, path: str, schema: str) -> None:
      .write.mode("append").parquet(path))
 
 
-def _started(writer: DataStreamWriter, once: bool, interval: str) -> StreamingQuery:
+def started(writer: DataStreamWriter, once: bool, interval: str) -> StreamingQuery:
+    """Process what is there and stop, or go on every ``interval``."""
     return run_until_done(writer) if once else writer.trigger(processingTime=interval).start()
 
 
-def _create(spark: SparkSession, path: str, schema: str) -> None:
+def _tasks(df: DataFrame) -> int:
+    """Tasks that write files. Given a number, Spark doesn't merge small partitions: files, not bytes, take the time."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def create_folder(spark: SparkSession, path: str, schema: str) -> None:
     """Give a folder its schema, so that it can be read before the first row."""
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
@@ -141,8 +147,8 @@ def decoded_log_job(messages: DataFrame, log: str, quarantine: str, checkpoint:
     too far. Undecodable messages go to ``quarantine`` in the same pass.
     """
     keep = [*IDENTITY, "broker_time", "msg_value"]
-    _create(messages.sparkSession, log, LOG_SCHEMA)
-    _create(messages.sparkSession, quarantine, QUARANTINE_SCHEMA)
+    create_folder(messages.sparkSession, log, LOG_SCHEMA)
+    create_folder(messages.sparkSession, quarantine, QUARANTINE_SCHEMA)
 
     def write(batch: DataFrame, _epoch: int) -> None:
         typed = decode_transactions(batch.select(*keep), keep=keep).persist()
@@ -151,7 +157,7 @@ def decoded_log_job(messages: DataFrame, log: str, quarantine: str, checkpoint:
         append_new_messages(bad, quarantine, QUARANTINE_SCHEMA)
         typed.unpersist()
 
-    return _started(messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+    return started(messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                     once, interval)
 
 
@@ -172,7 +178,7 @@ def minute_report_job(txns: DataFrame, write: Callable[[DataFrame, int], None],
     ``delay``. Runs every ``interval`` when live.
     """
     report = report_stream(txns.where(F.col("account_id").isNotNull()), "1 minute", delay)
-    return _started(report.writeStream.outputMode("update").foreachBatch(write)
+    return started(report.writeStream.outputMode("update").foreachBatch(write)
                     .option("checkpointLocation", checkpoint), once, interval)
 
 
@@ -193,7 +199,7 @@ def activity_job(txns: DataFrame, write: Callable[[DataFrame, int], None], check
                  delay: str | int = "5 seconds", once: bool = True,
                  interval: str = "5 seconds") -> StreamingQuery:
     """Upsert ten-second account activity through ``write``, such as ``changelog_writer`` or ``kv_writer``."""
-    return _started(activity_stream(txns, delay=delay).writeStream.outputMode("update").foreachBatch(write)
+    return started(activity_stream(txns, delay=delay).writeStream.outputMode("update").foreachBatch(write)
                     .option("checkpointLocation", checkpoint), once, interval)
 
 
@@ -240,7 +246,7 @@ def archive_job(decoded: DataFrame, out: str, checkpoint: str, once: bool = True
     """
     rows = archive_rows(decoded.withColumn(
         "_salt", F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.lit(files_per_folder))))
-    rows = rows.repartition("dt", "hr", "mi", "_salt").drop("_salt")
+    rows = rows.repartition(_tasks(rows), "dt", "hr", "mi", "_salt").drop("_salt")
     writer = (rows.writeStream.format("parquet").partitionBy("dt", "hr", "mi")
               .option("path", out).option("checkpointLocation", checkpoint))
     if once:
@@ -309,12 +315,12 @@ def ingestion_job(envelopes: DataFrame, released: str, out: str, checkpoint: str
     partial files are never read and a restart rewrites that batch once.
     """
     rows = ingestion_stream(envelopes, ticks, tag=tag, delay=delay)
-    first = _started(rows.writeStream.format("parquet").option("path", released)
+    first = started(rows.writeStream.format("parquet").option("path", released)
                      .option("checkpointLocation", f"{checkpoint}/release"), once, roll_interval)
     lines = folder_stream(envelopes.sparkSession, released, RELEASED_SCHEMA).repartition(
-        "bucket_path", F.pmod("arrival_seq", F.lit(files_per_path))).select(
+        _tasks(envelopes), "bucket_path", F.pmod("arrival_seq", F.lit(files_per_path))).select(
         F.coalesce("data_json", F.lit("")).alias("value"), *cr.split_bucket_path("bucket_path"))
-    second = _started(lines.writeStream.format("text").partitionBy(*cr.PATH_PARTS).option("path", out)
+    second = started(lines.writeStream.format("text").partitionBy(*cr.PATH_PARTS).option("path", out)
                       .option("maxRecordsPerFile", str(max_lines))
                       .option("checkpointLocation", f"{checkpoint}/lines"), once, roll_interval)
     return first, second
@@ -386,10 +392,10 @@ def topic_read_job(topic: DataFrame, out: str, checkpoint: str, once: bool = Tru
     Consumed offsets (or files) live in the checkpoint, so a restart resumes
     after the last committed batch.
     """
-    _create(topic.sparkSession, out, VALUES_SCHEMA)
+    create_folder(topic.sparkSession, out, VALUES_SCHEMA)
 
     def write(batch: DataFrame, _epoch: int) -> None:
         append_new_messages(batch.select(*IDENTITY, "broker_time", F.col("msg_value").cast("string").alias("value_text")),
                             out, VALUES_SCHEMA)
 
-    return _started(topic.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once, interval)
+    return started(topic.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once, interval)
