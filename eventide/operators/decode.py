@@ -66,15 +66,16 @@ def parse_amount(text: Column) -> Column:
     return F.when(F.trim(text).rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
 
 
-def is_one_object(text: Column) -> Column:
+def is_one_object(text: Column, options: dict[str, str] | None = None) -> Column:
     """Whether the whole text is one JSON object, with nothing after it.
 
     The JSON functions stop at the end of the first value. So the text is read
     as the first element of a list that ends with the text's own digest: only
     if the text is exactly one value does the list have these two elements.
+    ``options`` are those of Spark's JSON reader.
     """
     mark = F.md5(text)
-    read = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>")
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", options or {})
     return F.coalesce((F.size(read) == 2) & (F.try_element_at(read, F.lit(2)) == mark), F.lit(False))
 
 
