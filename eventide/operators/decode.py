@@ -29,7 +29,8 @@ OBJECT_KEYS = ["accountId", "transactionTime", "amount"]
 # Keys of the table dialect, as the declared table names its columns.
 TABLE_KEYS = ["account_id", "transaction_time", "amount"]
 
-_EXTRACT_SCHEMA = ("accountId STRING, transactionTime STRING, amount STRING, "
+# The time is read as a variant, which keeps all digits of a number.
+_EXTRACT_SCHEMA = ("accountId STRING, transactionTime VARIANT, amount STRING, "
                    "account_id STRING, transaction_time STRING")
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction, nothing else.
 TABLE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
@@ -98,7 +99,7 @@ def decode_transactions(df: DataFrame, value: str = "msg_value",
                 | F.array_contains("_keys", "transaction_time"))
     unknown = F.size(F.array_except("_keys", F.array(*[F.lit(k) for k in OBJECT_KEYS]))) > 0
     time = F.when(is_table, parse_table_time(F.col("_f.transaction_time"))) \
-        .otherwise(parse_epoch_ms(F.col("_f.transactionTime")))
+        .otherwise(parse_epoch_ms(F.try_variant_get("_f.transactionTime", "$", "string")))
     account = F.when(is_table, F.col("_f.account_id")).otherwise(F.col("_f.accountId"))
     error = (F.when(F.col("_keys").isNull(), F.lit("malformed"))
               .when(~is_table & unknown & F.lit(not unknown_fields), F.lit("unknown_field"))

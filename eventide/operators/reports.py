@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.time import floor_minute, to_col, window_end, window_start
+from eventide.functions.time import MAX_MS, duration_ms, floor_minute, to_col, window_end, window_start
 
 def money_sum(amount: str | Column) -> Column:
     """Sum of a DOUBLE amount column, returned as DOUBLE (null when none).
@@ -112,13 +112,13 @@ def keyed_window_sum(df: DataFrame, key: str, time_ms: str, field: str,
     """Sum of a BIGINT field per key and window of an epoch-ms time.
 
     Returns ``<key>, window_start, total``. The sum is a BIGINT; an overflow
-    raises (ANSI arithmetic) rather than wrapping.
+    raises (ANSI arithmetic) rather than wrapping. Times beyond the timestamp
+    range share a window whose start is null.
     """
-    from eventide.functions.time import duration_ms
     size_ms = duration_ms(size)
     start_ms = F.col(time_ms) - F.pmod(F.col(time_ms), F.lit(size_ms))
     return (df.where(F.col(time_ms).isNotNull())
-              .groupBy(F.col(key), start_ms.alias("_start_ms"))
+              .groupBy(F.col(key), F.when(F.col(time_ms).between(-MAX_MS, MAX_MS), start_ms).alias("_start_ms"))
               .agg(F.try_sum(F.col(field).cast("decimal(38,0)")).alias("_total"))
               .select(F.col(key), F.timestamp_millis("_start_ms").alias("window_start"),
                       _checked_bigint(F.col("_total")).alias("total")))

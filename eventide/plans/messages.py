@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from eventide.functions.time import epoch_ms, floor_hour
 from eventide.operators import decode as dec
 from eventide.operators import reports
+from eventide.session import work_dir
 from eventide.sinks.kv import KeyValueClient, kv_writer
+from eventide.sinks.stored import KeyedTable
 from eventide.sources.tables import read_table
 from eventide.sources.topic import declared_table
 
@@ -106,18 +108,23 @@ def account_activity_windows(spark: SparkSession, base: str) -> DataFrame:
     return reports.window_reduce(txns, "10 seconds")
 
 
+TOTALS_SCHEMA = "account_id STRING, window_start TIMESTAMP, total_number BIGINT, total_amount DOUBLE"
+
+
 def account_totals_to_kv(spark: SparkSession, base: str,
                          client_factory: Callable[[], KeyValueClient] | None = None) -> DataFrame:
-    """Per account, the count and total of its newest ten-second window.
+    """Per account, the count and total of its newest ten-second window, as a key-value store holds them.
 
-    With ``client_factory``, the rows are also written to its key-value store.
+    The entries go to a stored table keyed by account; with ``client_factory``,
+    also to its key-value store. Entries written again stay as they are.
     """
     txns = decoded_transactions(spark, base).where(F.col("account_id").isNotNull())
     windows = reports.window_reduce(txns, "10 seconds", with_end=False)
-    totals = newest_window_per_account(windows)
+    store = KeyedTable(spark, work_dir(spark, "account-totals"), TOTALS_SCHEMA, ["account_id"])
+    store.create(newest_window_per_account(windows))
     if client_factory:
-        kv_writer(client_factory)(totals, 0)
-    return totals
+        kv_writer(client_factory)(store.read(), 0)
+    return store.read()
 
 
 def newest_window_per_account(windows: DataFrame) -> DataFrame:

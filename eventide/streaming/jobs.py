@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventide.functions.time import duration_ms, spark_interval, window_start_ms
+from eventide.functions.time import MAX_MS, duration_ms, spark_interval, window_start_ms
 from eventide.operators import crawl as cr
 from eventide.operators.decode import decode_transactions
 from eventide.operators.reports import money_sum
@@ -368,9 +368,6 @@ def delimited_sums_stream(lines: DataFrame, size: str | int = "2 minutes") -> tu
 
 # The watermark tells times from the year 1422 on apart; earlier ones share its first instant.
 EPOCH_SHIFT_MS = 200_000 * 86_400_000
-# Times beyond this (a year short of the last timestamp, so that windows have an
-# end) have no window; their sums have a null window start.
-MAX_MS = (2 ** 63 - 1) // 1000 - 366 * 86_400_000
 
 
 def delimited_sums_job(lines: DataFrame, changelog: str, quarantine: str, checkpoint: str,

@@ -10,6 +10,7 @@ from eventide.operators import lateness as lt
 from eventide.operators import reports
 from eventide.operators.decode import decode_transactions
 from eventide.operators.upsert import upsert
+from eventide.sources.topic import declared_table
 
 UTC = dt.timezone.utc
 
@@ -206,3 +207,22 @@ def test_text_after_the_object_is_malformed(spark):
     rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i INT, msg_value BINARY")
     found = {r.i: r.error for r in decode_transactions(rows).collect()}
     assert found == {0: None, 1: None} | dict.fromkeys(range(2, 8), "malformed")
+
+
+def test_fractions_and_texts_after_an_object(spark):
+    # Messages made up for the test.
+    times = ["1704067200000.9999999", '"1704067200000.99999999999999999999"', "1704067200001", "1.704067200001e12", "{}", "true"]
+    rows = [(i, f'{{"accountId":"a","transactionTime":{t},"amount":1}}'.encode()) for i, t in enumerate(times)]
+    got = {r.i: r.ms for r in decode_transactions(spark.createDataFrame(rows, "i INT, msg_value BINARY")).select(
+        "i", F.unix_millis("transaction_time").alias("ms")).collect()}
+    assert got == {0: 1704067200000, 1: 1704067200000, 2: 1704067200001, 3: 1704067200001, 4: None, 5: None}
+    rows = [(i, t.encode()) for i, t in enumerate(['{"account_id":"a"}', '{"account_id":"a"} junk', '{} {}', "[]"])]
+    table = declared_table(spark.createDataFrame(rows, "i INT, msg_value BINARY"))
+    assert {r.i for r in table.where("is_object").collect()} == {0}
+
+
+def test_times_beyond_the_timestamp_range_share_a_window(spark):
+    from eventide.operators.delimited import delimited_sums, parse_delimited
+    lines = spark.createDataFrame([("y,9000000000000000000",), ("x,120001",), ("x,120002",)], "line_text STRING")
+    got = {(r.record, r.window_start and r.window_start.minute, r.total) for r in delimited_sums(parse_delimited(lines)).collect()}
+    assert got == {("y", None, 9 * 10 ** 18), ("x", 2, 240003)}
