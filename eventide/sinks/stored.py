@@ -5,6 +5,10 @@ it changes a row, writes these anew, and then adds a version of the manifest tha
 names the folder of each bucket. Readers take the newest version, so they see an
 upsert in full or not at all, and an upsert that changes nothing writes nothing.
 Folders are never changed or deleted, so an older version can still be read.
+
+A version can carry a note, such as the offsets or the epoch up to which it counts.
+Both are stored in one step, so a job that adds to its table can tell, after a
+failure, what it has added already.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from eventide.operators.upsert import upsert
 from eventide.session import checkpoint_root
 
-MANIFEST = "bucket INT, folder STRING"
+MANIFEST = "bucket INT, folder STRING, note STRING"
 
 
 class KeyedTable:
@@ -28,15 +32,19 @@ class KeyedTable:
         self.spark, self.path, self.schema, self.keys, self.buckets = spark, path.rstrip("/"), schema, keys, buckets
         self.columns = [part.split()[0] for part in schema.split(", ")]
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, note: str | None = None) -> None:
         """Write the first version. Of rows with one key, one stays."""
         rows = rows.select(*self.columns).dropDuplicates(self.keys)
-        self._commit(0, {}, self._write(rows))
+        self._commit(0, self._write(rows), note)
 
     def version(self) -> int:
         """The newest version of the table."""
         return self._manifests().agg(F.max("version")).first()[0]
 
+    def note(self) -> str | None:
+        """The note of the newest version."""
+        return self._manifests().where(F.col("version") == self.version()).first()["note"]
+
     def folders(self, version: int | None = None) -> dict[int, str]:
         """The folder of each bucket that has rows: at most ``buckets``."""
         version = self.version() if version is None else version
@@ -46,8 +54,11 @@ class KeyedTable:
         """All rows of the newest version, or of an older one."""
         return self._rows(self.folders(version).values())
 
-    def upsert(self, rows: DataFrame) -> list[int]:
-        """Replace or add ``rows``, one for each key; returns the buckets written anew."""
+    def upsert(self, rows: DataFrame, note: str | None = None) -> list[int]:
+        """Replace or add ``rows``, one for each key; returns the buckets written anew.
+
+        A new ``note`` makes a new version even if no row changes; without one, the last stays.
+        """
         checkpoint_root(self.spark)
         new = rows.select(*self.columns).withColumn("_bucket", self._bucket()).checkpoint()
         folders = self.folders()
@@ -58,10 +69,13 @@ class KeyedTable:
         old = stored.select(*self.keys, F.struct(*values, F.lit(1)).alias("_old"))
         same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_old.{c}")) for c in values], F.col("_old").isNotNull())
         changed = [r[0] for r in new.join(old, self.keys, "left").where(~same).select("_bucket").distinct().collect()]
+        last = self.note()
         if changed:
             stored = self._rows([folders[b] for b in changed if b in folders])
             merged = upsert(stored, new.where(F.col("_bucket").isin(changed)).drop("_bucket"), self.keys)
-            self._commit(self.version() + 1, folders, self._write(merged))
+            folders |= self._write(merged)
+        if changed or note not in (None, last):
+            self._commit(self.version() + 1, folders, last if note is None else note)
         return sorted(changed)
 
     def write(self, batch: DataFrame, epoch: int) -> None:
@@ -86,7 +100,7 @@ class KeyedTable:
     def _manifests(self) -> DataFrame:
         return self.spark.read.schema(f"{MANIFEST}, version INT").parquet(f"{self.path}/manifest")
 
-    def _commit(self, version: int, folders: dict[int, str], written: dict[int, str]) -> None:
+    def _commit(self, version: int, folders: dict[int, str], note: str | None) -> None:
         # A row without a folder keeps the version of an empty table.
-        rows = sorted((folders | written).items()) or [(0, None)]
+        rows = [(bucket, folder, note) for bucket, folder in sorted(folders.items())] or [(0, None, note)]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{self.path}/manifest/version={version}")
