@@ -153,22 +153,38 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _keys_below(rows: pd.DataFrame) -> np.ndarray:
+    """For each row, as bits, which keys below the one of this group its node has."""
+    owners, keys = np.repeat(np.arange(len(rows)), rows["keys"].map(len)), np.concatenate(list(rows["keys"]))
+    below = keys < rows["key"].iloc[0]
+    codes, names = pd.factorize(keys[below])
+    has = np.zeros((len(rows), len(names)), bool)
+    has[owners[below], codes] = True
+    return np.packbits(has, axis=1)
+
+
 def _near_in_block(percent: int):
     """A function of one group of rows: those whose sketch allows a link to another component.
 
     A similarity of p percent means (100 + p) * difference <= (100 - p) * (sum of the sizes).
+    A pair counts only under the smallest key that both nodes have, so its sets are sent once.
     """
 
     def near(rows: pd.DataFrame) -> pd.DataFrame:
         parity = np.frombuffer(b"".join(rows["parity"]), np.uint64).reshape(len(rows), -1)
         component, n = rows["component"].factorize()[0], rows["n"].to_numpy()
-        left, right = (np.flatnonzero(rows["block"] == rows[side]) for side in ("left", "right"))
+        left, right = (np.flatnonzero(rows["block"].to_numpy() == rows[side].iloc[0]) for side in ("left", "right"))
+        differing = np.bitwise_count(parity[left, None] ^ parity[right]).sum(axis=2, dtype=np.int64)
+        may = (100 + percent) * differing <= (100 - percent) * (n[left, None] + n[right])
+        may &= component[left, None] != component[right]
         found = np.zeros(len(rows), bool)
-        for i in left:
-            differing = np.bitwise_count(parity[right] ^ parity[i]).sum(axis=1, dtype=np.int64)
-            may = ((100 + percent) * differing <= (100 - percent) * (n[right] + n[i])) & (component[right] != component[i])
-            found[right[may]] = True
-            found[i] |= may.any()
+        below = _keys_below(rows) if may.any() else None
+        for i, partners in zip(left, may):
+            if partners.any():
+                partners = right[partners]
+                partners = partners[~(below[partners] & below[i]).any(axis=1)]
+                found[partners] = True
+                found[i] |= len(partners) > 0
         return rows.loc[found, ["key", "node", "component", "block", "left", "right"]]
 
     return near
@@ -208,11 +224,14 @@ def _compared(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     keys = live.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("size"),
                                    *[F.sum(F.xxhash64("node", F.lit(i)).cast("decimal(20)")).alias(f"sum{i}") for i in (0, 1)])
     keys = keys.groupBy("size", "sum0", "sum1").agg(F.min("key").alias("key"), F.first("blocks").alias("blocks"))
-    placed = (live.join(keys, "key").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    live = cut_lineage(live.join(keys, "key"))
+    sketches = sets.select("node", F.size("shingles").alias("n"), "parity").join(
+        live.groupBy("node").agg(F.collect_list("key").alias("keys")), "node")  # a node has chunks * CHUNK keys at most
+    placed = (live.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("key", "node", "component", "block", F.least("block", "facing").alias("left"),
                       F.greatest("block", "facing").alias("right")))
-    near = placed.join(sets.select("node", F.size("shingles").alias("n"), "parity"), "node").groupBy(
+    near = placed.join(sketches, "node").groupBy(
         "key", "left", "right").applyInPandas(
         _near_in_block(percent), "key long, node binary, component binary, block int, left int, right int")
     return near.join(sets.select("node", "shingles"), "node").groupBy("key", "left", "right").applyInPandas(
