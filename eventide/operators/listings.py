@@ -20,6 +20,43 @@ def _typed(value: Column, kinds: str, to: str) -> Column:
     return F.when(F.schema_of_variant(value).rlike(kinds), F.try_variant_get(value, "$", to))
 
 
+def _object_text(payload: str) -> tuple[Column, Column]:
+    """A payload without its counter, and whether that is exactly one JSON object."""
+    text = F.regexp_replace(payload, r"^[0-9]+: ", "")
+    return text, F.coalesce(is_one_object(text, STRICT) & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
+def object_fields(envelopes: DataFrame, payload: str = "data_json") -> DataFrame:
+    """Adds ``fields`` to the envelopes whose payload is an object: array<struct<field, kind>>.
+
+    A field is a top-level key; of a repeated one, the last value counts. ``kind`` is null,
+    string, number, boolean, object or array. If a nested object repeats a key, Spark can't tell
+    the object's types, and texts that read like another JSON value count as that.
+    """
+    text, valid = _object_text(payload)
+    parsed = envelopes.withColumn("_text", F.when(valid, text)).where("_text IS NOT NULL").select(
+        *envelopes.columns, F.map_entries(F.from_json("_text", "MAP<STRING, STRING>", STRICT)).alias("_plain"),
+        F.map_entries(F.from_json("_text", "MAP<STRING, VARIANT>", STRICT)).alias("_typed"))
+
+    def typed(value: Column) -> Column:
+        kind = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
+        return F.when(value.isNull() | (kind == "void"), "null").when(kind.isin("string", "boolean", "object", "array"), kind).otherwise("number")
+
+    def guessed(value: Column) -> Column:
+        return (F.when(value.isNull(), "null").when(value.startswith("{"), "object").when(value.startswith("["), "array")
+                .when(value.isin("true", "false"), "boolean").when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"), "number")
+                .otherwise("string"))
+
+    def fields(entries: str, kind) -> Column:
+        return F.transform(entries, lambda e: F.struct(e["key"].alias("field"), kind(e["value"]).alias("kind")))
+
+    known = F.size("_typed") == F.size("_plain")
+    found = parsed.select(*envelopes.columns, F.when(known, fields("_typed", typed)).otherwise(fields("_plain", guessed)).alias("fields"))
+    keys = F.col("fields.field")
+    last = F.filter("fields", lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["field"]))
+    return found.withColumn("fields", F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(F.col("fields")))
+
+
 def parse_listings(envelopes: DataFrame, payload: str = "data_json") -> DataFrame:
     """Adds is_listing and the columns of ``FIELDS`` to each envelope.
 
@@ -27,10 +64,9 @@ def parse_listings(envelopes: DataFrame, payload: str = "data_json") -> DataFram
     one JSON object; otherwise, as for null and empty payloads, is_listing is
     false. A field that is missing, or of another type than its column, is null.
     """
-    text = F.regexp_replace(payload, r"^[0-9]+: ", "")
-    valid = is_one_object(text, STRICT) & text.rlike(r"^[ \t\r\n]*\{")
+    text, valid = _object_text(payload)
     schema = ", ".join(f"{field} VARIANT" for field in FIELDS.values())
-    parsed = envelopes.withColumn("_valid", F.coalesce(valid, F.lit(False))).withColumn(
+    parsed = envelopes.withColumn("_valid", valid).withColumn(
         "_f", F.when(F.col("_valid"), F.from_json(text, schema, STRICT)))
 
     def text_of(field: str) -> Column:

@@ -19,13 +19,13 @@ can evict state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from eventide.functions.time import MAX_MS, duration_ms, floor_minute, to_col, window_end, window_start
 
-def money_sum(amount: str | Column) -> Column:
-    """Sum of a DOUBLE amount column, returned as DOUBLE (null when none).
+def money_sum(amount: str | Column, window: WindowSpec | None = None) -> Column:
+    """Sum of a DOUBLE amount column, returned as DOUBLE (null when none), per group or over ``window``.
 
     Amounts are added as decimals with ten places, so totals never depend on
     partitioning or row order. A group with an amount, or a sum, that such a
@@ -34,8 +34,10 @@ def money_sum(amount: str | Column) -> Column:
     a = to_col(amount)
     exact = a.try_cast("decimal(28,10)")
     held = F.coalesce(F.abs(exact.cast("double") - a) <= F.abs(a) * F.lit(1e-9), F.lit(False))
-    whole = F.when(F.bool_and(F.when(a.isNotNull(), held)), F.try_sum(exact).cast("double"))
-    return F.coalesce(whole, F.sum(a))
+    all_held, total, rough = F.bool_and(F.when(a.isNotNull(), held)), F.try_sum(exact), F.sum(a)
+    if window is not None:
+        all_held, total, rough = (c.over(window) for c in (all_held, total, rough))
+    return F.coalesce(F.when(all_held, total.cast("double")), rough)
 
 
 def _windowed(df: DataFrame, account: str, time: str, size: str | int) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.crawl import kept_envelopes, split_bucket_path
-from eventide.operators.listings import FIELDS, newest_offers, parse_listings
+from eventide.operators.listings import FIELDS, newest_offers, object_fields, parse_listings
 from eventide.operators.reports import money_sum
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
@@ -44,6 +44,20 @@ def listing_price_report(spark: SparkSession, base: str) -> DataFrame:
         F.max(price).alias("highest_price"))
 
 
+def crawl_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per data type, the fields of its payloads, how many hold each one, and with which JSON types."""
+    envelopes = kept_envelopes(read_table(spark, base, "crawl_envelopes", ["schema_tag", "bucket_path", "data_json"]))
+    found = object_fields(envelopes).select(split_bucket_path("bucket_path")[4], "fields")
+    # The null field, one for each payload, counts the payloads.
+    each = found.select("data_type", F.explode(F.concat("fields", F.array(F.struct(
+        F.lit(None).cast("string").alias("field"), F.lit("payload").alias("kind"))))).alias("f")).select("data_type", "f.*")
+    kinds = {f"{kind}s": F.count_if(F.col("kind") == kind) for kind in ("null", "string", "number", "boolean", "object", "array")}
+    counts = each.groupBy("data_type", "field").agg(F.count("*").alias("present"), *[n.alias(k) for k, n in kinds.items()])
+    payloads = F.max(F.when(F.col("field").isNull(), F.col("present"))).over(Window.partitionBy("data_type"))
+    return counts.withColumn("payloads", payloads).where("field IS NOT NULL").select(
+        "data_type", "field", "payloads", "present", *kinds)
+
+
 _LISTINGS_CTE = r"""
 WITH payloads AS (SELECT *, regexp_replace(data_json, '^[0-9]+: ', '') AS p FROM crawl_envelopes
                   WHERE schema_tag = 'crawl.result.v1'),
@@ -77,3 +91,13 @@ SELECT split_part(bucket_path, '/', 3) AS platform, check_in, count(*) AS offers
        max(price) FILTER (is_available) AS highest_price
 FROM newest GROUP BY 1, 2
 """
+CRAWL_FIELD_PROFILE_SQL = _LISTINGS_CTE + """,
+objects AS (SELECT arrival_seq, split_part(bucket_path, '/', 5) AS data_type, j FROM valid WHERE json_type(j) = 'OBJECT'),
+fields AS (SELECT data_type, e.key AS field, arg_max(e.type, e.id) AS kind
+           FROM objects, json_each(objects.j) e GROUP BY arrival_seq, data_type, e.key),
+totals AS (SELECT data_type, count(*) AS payloads FROM objects GROUP BY data_type)
+SELECT data_type, field, any_value(payloads) AS payloads, count(*) AS present, count(*) FILTER (kind = 'NULL') AS nulls,
+       count(*) FILTER (kind = 'VARCHAR') AS strings, count(*) FILTER (kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS numbers,
+       count(*) FILTER (kind = 'BOOLEAN') AS booleans, count(*) FILTER (kind = 'OBJECT') AS objects, count(*) FILTER (kind = 'ARRAY') AS arrays
+FROM fields JOIN totals USING (data_type) GROUP BY data_type, field
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import epoch_ms, floor_hour
 from eventide.operators import decode as dec
 from eventide.operators import reports
+from eventide.operators.trailing import trailing_totals
 from eventide.session import work_dir
 from eventide.sinks.kv import KeyValueClient, kv_writer
 from eventide.sinks.stored import KeyedTable
@@ -149,6 +150,15 @@ def retry_overcount_by_account(spark: SparkSession, base: str) -> DataFrame:
         reports.money_sum("again").alias("retried_amount")).where("retries > 0")
 
 
+def transaction_velocity(spark: SparkSession, base: str) -> DataFrame:
+    """Every transaction with the count and total of its account's last 24 hours, to spot bursts."""
+    txns = decoded_transactions(spark, base).where(F.col("account_id").isNotNull()).select(
+        *IDENTITY, "account_id", "transaction_time", "amount")
+    totals = trailing_totals(txns, 24 * 60)
+    return txns.withColumn("at_ms", epoch_ms("transaction_time")).join(totals, ["account_id", "at_ms"]).select(
+        *txns.columns, F.col("trailing_count").alias("count_24h"), F.col("trailing_amount").alias("amount_24h"))
+
+
 def declared_table_scan(spark: SparkSession, base: str) -> DataFrame:
     """The topic seen through the declared snake_case table."""
     raw = landed_messages(spark, base, IDENTITY + ["msg_value"])
@@ -282,3 +292,10 @@ SELECT account_id, count(*) AS messages, count(*) FILTER (WHERE retry) AS retrie
        sum(amount::DECIMAL(38,10)) FILTER (WHERE retry)::DOUBLE AS retried_amount
 FROM numbered GROUP BY account_id HAVING count(*) FILTER (WHERE retry) > 0
 """
+TRANSACTION_VELOCITY_SQL = DECODED_CTE + """
+SELECT topic, topic_partition, msg_offset, account_id, transaction_time, amount,
+       count(*) OVER day AS count_24h, (sum(amount::DECIMAL(28, 10)) OVER day)::DOUBLE AS amount_24h
+FROM ok WHERE account_id IS NOT NULL
+WINDOW day AS (PARTITION BY account_id ORDER BY transaction_time
+               RANGE BETWEEN INTERVAL '23:59:59.999' PRECEDING AND CURRENT ROW)
+"""
