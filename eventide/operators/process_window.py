@@ -9,6 +9,11 @@ boundaries, carries an unfinished group over to the next batch, and calls
 the function per group. There is no per-group Arrow round trip, so a million
 small windows cost a million function calls, not a million serializations.
 
+Making and working a pandas frame for each group still takes milliseconds,
+which is most of the time when windows hold a few rows. A function that asks
+for plain rows (``frames=False``) gets a list of named tuples instead, in
+microseconds.
+
 Memory holds one batch plus the current group. A group is by definition
 handed over whole, so an extremely hot (key, window) group is as large as
 the function's contract requires; all other work stays in Spark.
@@ -17,9 +22,13 @@ the function's contract requires; all other work stays in Spark.
 from __future__ import annotations
 
 import sys
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +41,9 @@ from eventide.functions.time import window_end, window_start
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Hook = Callable[[tuple, pd.DataFrame], "pd.DataFrame | Iterable[tuple]"]
+RowsHook = Callable[[tuple, list[tuple]], "Iterable[tuple] | None"]
+# Rows that a function returned, put into one Arrow batch.
+_ROWS_OUT = 10_000
 
 
 def _group_breaks(keys: pd.Series, starts: pd.Series) -> list[int]:
@@ -99,13 +111,38 @@ def _continues(before: pd.DataFrame, batch: pd.DataFrame, key: str) -> bool:
     return bool(same_key and before["window_start"].iat[-1] == batch["window_start"].iat[0])
 
 
-def process_window(df: DataFrame, key: str, time: str, size: str | int, fn: Hook,
-                   schema: str | T.StructType, partitions: int | None = None) -> DataFrame:
+def _values(column: pa.Array) -> list:
+    """A column as Python values. By way of numpy it is ten times as fast, but that has no null numbers."""
+    kind = column.type
+    if pa.types.is_nested(kind) or column.null_count and not pa.types.is_timestamp(kind):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _run_on_rows(fn: RowsHook, key: str, columns: list[str],
+                 schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    group_of = itemgetter(*[columns.index(c) for c in (key, "window_start", "window_end")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = namedtuple("Row", columns, rename=True)
+        rows = map(row._make, chain.from_iterable(zip(*map(_values, b.columns)) for b in batches))
+        results = chain.from_iterable(fn(group, list(own)) or () for group, own in groupby(rows, group_of))
+        while part := list(islice(results, _ROWS_OUT)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
+    return run
+
+
+def process_window(df: DataFrame, key: str, time: str, size: str | int, fn: Hook | RowsHook,
+                   schema: str | T.StructType, partitions: int | None = None, frames: bool = True) -> DataFrame:
     """Call ``fn((key, window_start, window_end), rows)`` once per key and window.
 
     ``rows`` is a pandas DataFrame of the group's rows with ``window_start``
     and ``window_end`` added. ``fn`` returns a pandas DataFrame or an iterable
     of tuples matching ``schema``.
+
+    Without ``frames``, ``rows`` is a list of named tuples with the same fields,
+    and ``fn`` returns tuples. Nulls are None. Times are datetimes in UTC without
+    a zone, or epoch microseconds outside the years 1 to 9999; so are those returned.
     """
     windowed = (df.where(F.col(time).isNotNull())
                   .withColumn("window_start", window_start(time, size)))
@@ -114,6 +151,9 @@ def process_window(df: DataFrame, key: str, time: str, size: str | int, fn: Hook
     grouped = (windowed.repartition(n, key, "window_start")
                        .sortWithinPartitions(key, "window_start"))
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    if not frames:
+        arrow = df.sparkSession.createDataFrame([], out_schema).toArrow().schema
+        return grouped.mapInArrow(_run_on_rows(fn, key, grouped.columns, arrow), out_schema)
     return grouped.mapInPandas(_run_groups(fn, key, out_schema.fieldNames()), out_schema)
 
 
@@ -130,11 +170,15 @@ WINDOW_SUMMARY_SCHEMA = ("account_id string, window_start timestamp, window_end
                          "rows long, min_amount double, max_amount double")
 
 
-def running_totals(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Example hook: each message in order of event time, with the amounts up to it; null while there are none."""
-    rows = rows.sort_values(["transaction_time", "topic", "topic_partition", "msg_offset"])
-    known = rows["amount"].notna()
-    return pd.DataFrame({
-        "account_id": group[0], "window_start": group[1], "position": range(1, len(rows) + 1),
-        "transaction_time": rows["transaction_time"].array, "amount": rows["amount"].array,
-        "running_amount": rows["amount"].fillna(0).cumsum().where(known.cummax()).array})
+def running_totals(group: tuple, rows: list[tuple]) -> Iterator[tuple]:
+    """Example hook on plain rows: each message in order of event time, with the amounts up to it; null while there are none."""
+    total = None
+    for position, row in enumerate(sorted(rows, key=_message_order), 1):
+        if row.amount is not None:
+            total = row.amount if total is None else total + row.amount
+        yield group[0], group[1], position, row.transaction_time, row.amount, total
+
+
+def _message_order(row: tuple) -> list[tuple]:
+    """By event time, then identity; nulls last."""
+    return [(v is None, v) for v in (row.transaction_time, row.topic, row.topic_partition, row.msg_offset)]

@@ -131,7 +131,8 @@ def process_window_stream(spark: SparkSession, base: str, files_per_batch: int |
     def run() -> None:
         rows = jobs.log_stream(spark, f"{root}/log", files_per_batch).union(jobs.log_stream(spark, ticks))
         process_window_job(rows.drop("broker_time"), running_totals, RUNNING_TOTALS, epoch_writer(f"{root}/totals"),
-                           f"{root}/checkpoint", "account_id", "transaction_time", "10 seconds", delay, "msg_offset")
+                           f"{root}/checkpoint", "account_id", "transaction_time", "10 seconds", delay, "msg_offset",
+                           frames=False)
 
     run()
     end = F.timestamp_millis(F.lit(closing_time(latest, "10 seconds", delay)))

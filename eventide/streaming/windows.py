@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import duration_ms
 from eventide.operators.crawl import release_on_close
-from eventide.operators.process_window import Hook, process_window
+from eventide.operators.process_window import Hook, RowsHook, process_window
 from eventide.streaming.jobs import bounded_watermark, started
 
 
-def process_window_job(rows: DataFrame, fn: Hook, schema: str, write: Callable[[DataFrame, int], None],
+def process_window_job(rows: DataFrame, fn: Hook | RowsHook, schema: str, write: Callable[[DataFrame, int], None],
                        checkpoint: str, key: str, time: str, size: str | int, delay: str | int,
-                       order: str, once: bool = True, interval: str = "5 seconds") -> StreamingQuery:
+                       order: str, once: bool = True, interval: str = "5 seconds",
+                       frames: bool = True) -> StreamingQuery:
     """Call ``fn((key, window_start, window_end), rows)`` when a window closes; ``write`` takes what it returns.
 
     A window closes once an event ``delay`` behind its end has been seen; rows
@@ -24,13 +25,14 @@ def process_window_job(rows: DataFrame, fn: Hook, schema: str, write: Callable[[
     Rows without a key or time only move the clock on. Until then the rows are kept
     in the state store, those of one window in several entries by a hash of the
     column ``order``. They leave it in one micro-batch, where they are gathered.
+    ``frames`` says in which form ``fn`` takes them, as in ``process_window``.
     """
     timed = bounded_watermark(rows.where(F.col(time).isNotNull()), time, delay)
     closed = release_on_close(timed, key, time, size, F.col(key).isNotNull(), [c for c in rows.columns if c != key],
                               salts=16, salt_by=order).drop("window_start")
 
     def call(batch: DataFrame, epoch: int) -> None:
-        write(process_window(batch, key, time, size, fn, schema), epoch)
+        write(process_window(batch, key, time, size, fn, schema, frames=frames), epoch)
 
     return started(closed.writeStream.foreachBatch(call).option("checkpointLocation", checkpoint), once, interval)
 

@@ -1,4 +1,5 @@
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,47 @@ def test_process_window_groups_spanning_many_arrow_batches(spark):
         (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"),
         F.count("*").alias("rows"), F.min("amount"), F.max("amount")).collect()), key=repr)
     assert got == want
+
+
+def test_plain_rows_reach_the_function_whole(spark):
+    from eventide.operators.process_window import process_window
+    rows = [("hot", 1_000 + i, i if i % 5 else None) for i in range(50)]
+    rows += [(f"a{i % 7}", 60_000 * (i % 4) + i, -i) for i in range(40)] + [(None, 2_000, 2 ** 60 + 1), (None, 3_000, None)]
+    df = (spark.createDataFrame(rows, "account_id string, ms long, n long")
+               .withColumn("transaction_time", F.timestamp_millis("ms")))
+
+    def gathered(group, own):
+        # Some groups return nothing.
+        return None if group[0] == "a3" else [(*group, sorted(r.ms for r in own), sum(r.n or 0 for r in own),
+                                               max(r.transaction_time for r in own))]
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = sorted((tuple(r) for r in process_window(
+            df, "account_id", "transaction_time", "1 minute", gathered,
+            "account_id string, start timestamp, end timestamp, ms array<long>, n long, last timestamp",
+            partitions=3, frames=False).collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    start = F.timestamp_millis(F.col("ms") - F.col("ms") % 60_000)
+    want = sorted((tuple(r) for r in df.where("account_id IS DISTINCT FROM 'a3'").groupBy(
+        "account_id", start.alias("start")).agg(
+        (F.col("start") + F.expr("INTERVAL 1 MINUTE")).alias("end"), F.sort_array(F.collect_list("ms")),
+        F.coalesce(F.sum("n"), F.lit(0)), F.max("transaction_time")).collect()), key=repr)
+    assert got == want
+
+
+def test_running_totals_of_many_small_windows(spark):
+    from eventide.operators.process_window import process_window, running_totals
+    from eventide.plans.streams import RUNNING_TOTALS
+    n = 200_000
+    df = spark.range(n).select(
+        F.col("id").cast("string").alias("account_id"), F.timestamp_millis("id").alias("transaction_time"),
+        F.lit("t").alias("topic"), F.lit(0).alias("topic_partition"), F.col("id").alias("msg_offset"),
+        F.when(F.col("id") % 2 == 0, 0.5).alias("amount"))
+    began = time.monotonic()
+    got = process_window(df, "account_id", "transaction_time", "10 seconds", running_totals, RUNNING_TOTALS,
+                         frames=False).agg(F.sum("position"), F.sum("running_amount")).first()
+    assert tuple(got) == (n, n / 4)
+    # A few milliseconds for each window would take minutes.
+    assert time.monotonic() - began < 40
